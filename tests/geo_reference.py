@@ -1,0 +1,43 @@
+"""Plain-Python geodesy used as a brute-force oracle in tests."""
+
+from __future__ import annotations
+
+import math
+
+WGS84_A = 6378137.0
+WGS84_INV_F = 298.257223563
+
+
+def python_vincenty(lon1: float, lat1: float, lon2: float, lat2: float) -> float:
+    """Vincenty inverse distance in metres, iterated to convergence (NaN if it never does)."""
+    a = WGS84_A
+    f = 1.0 / WGS84_INV_F
+    b = a * (1 - f)
+    big_l = math.radians(lon2 - lon1)
+    u1 = math.atan((1 - f) * math.tan(math.radians(lat1)))
+    u2 = math.atan((1 - f) * math.tan(math.radians(lat2)))
+    su1, cu1, su2, cu2 = math.sin(u1), math.cos(u1), math.sin(u2), math.cos(u2)
+    lam = big_l
+    for _ in range(1000):
+        sl, cl = math.sin(lam), math.cos(lam)
+        sin_s = math.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+        if sin_s == 0:
+            return 0.0
+        cos_s = su1 * su2 + cu1 * cu2 * cl
+        sigma = math.atan2(sin_s, cos_s)
+        sin_a = cu1 * cu2 * sl / sin_s
+        cos2a = 1 - sin_a * sin_a
+        cos2sm = cos_s - 2 * su1 * su2 / cos2a if cos2a != 0 else 0.0
+        c = f / 16 * cos2a * (4 + f * (4 - 3 * cos2a))
+        prev = lam
+        lam = big_l + (1 - c) * f * sin_a * (sigma + c * sin_s * (cos2sm + c * cos_s * (-1 + 2 * cos2sm ** 2)))
+        if abs(lam - prev) <= 1e-12:
+            break
+    else:
+        return float("nan")
+    u_sq = cos2a * (a * a - b * b) / (b * b)
+    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    d_sigma = big_b * sin_s * (cos2sm + big_b / 4 * (cos_s * (-1 + 2 * cos2sm ** 2)
+                                                     - big_b / 6 * cos2sm * (-3 + 4 * sin_s ** 2) * (-3 + 4 * cos2sm ** 2)))
+    return b * big_a * (sigma - d_sigma)
