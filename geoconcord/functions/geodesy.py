@@ -206,7 +206,7 @@ def with_point_distances(df: DataFrame, pairs: dict[str, tuple]) -> DataFrame:
     return df.withColumns({n: point_distance(a, b) for n, (a, b) in pairs.items()})
 
 
-def _nad27_to_wgs84(lon: Column, lat: Column) -> Column:
+def nad27_to_wgs84_struct(lon: Column, lat: Column) -> Column:
     """Struct (lon, lat) in WGS84 for a NAD27 position at zero height."""
     a1, b1 = CLARKE1866_A, CLARKE1866_B
     e1sq = 1.0 - (b1 * b1) / (a1 * a1)
@@ -240,7 +240,7 @@ def _nad27_to_wgs84(lon: Column, lat: Column) -> Column:
 
 def nad27_to_wgs84(lon, lat) -> tuple[Column, Column]:
     """Longitude and latitude in WGS84 for a NAD27 position at zero height."""
-    r = _nad27_to_wgs84(_c(lon), _c(lat))
+    r = nad27_to_wgs84_struct(_c(lon), _c(lat))
     return r["lon"], r["lat"]
 
 
@@ -252,7 +252,7 @@ def transform_point(p, to_srid: int = SRID_WGS84) -> Column:
 
     def body(v: Column) -> Column:
         q = v["p"]
-        moved = _nad27_to_wgs84(q["lon"], q["lat"])
+        moved = nad27_to_wgs84_struct(q["lon"], q["lat"])
         shifted = F.struct(moved["lon"].alias("lon"), moved["lat"].alias("lat"),
                            F.lit(SRID_WGS84).alias("srid"))
         return (
