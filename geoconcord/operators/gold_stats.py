@@ -207,9 +207,12 @@ def datum_check(long: DataFrame) -> DataFrame:
         F.least(clean_distance("raw_occ"), clean_distance("raw_env")).alias("raw_m"),
     )
     counts = wells.groupBy("county").agg(F.count("*").alias("wells"))
-    shifted = lower_quantile(wells, ["county"], "shifted_m", 0.5, "median_shifted_m")
-    raw_med = lower_quantile(wells, ["county"], "raw_m", 0.5, "median_raw_m")
-    out = null_safe_join(null_safe_join(counts, shifted, ["county"]), raw_med, ["county"])
+    metrics = wells.select("county", F.inline(F.array(
+        F.struct(F.lit("median_shifted_m").alias("metric"), F.col("shifted_m").alias("m")),
+        F.struct(F.lit("median_raw_m").alias("metric"), F.col("raw_m").alias("m")))))
+    med = lower_quantile(metrics, ["county", "metric"], "m", 0.5, "median") \
+        .groupBy("county").pivot("metric", ["median_shifted_m", "median_raw_m"]).agg(F.first("median"))
+    out = null_safe_join(counts, med, ["county"])
     return out.select("county", "wells", "median_shifted_m", "median_raw_m",
                       (F.col("median_shifted_m") < F.col("median_raw_m")).alias("shift_helps"))
 

@@ -39,29 +39,30 @@ def lower_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float = 0.
     out = out or f"{value}_q"
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(
-        group_id(keys).alias("_g"), F.col(value).cast("double").alias("_v"))
+        group_id(keys).alias("_g"), *keys, F.col(value).cast("double").alias("_v"))
     delta = 2.0 / accuracy
     lo_q, hi_q = max(q - delta, 0.0), min(q + delta, 1.0)
     bounds = vals.groupBy("_g").agg(
+        *[F.first(k).alias(k) for k in keys],
         F.count("*").alias("_n"),
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),
         F.min("_v").alias("_min"), F.max("_v").alias("_max"),
     ).select(
-        "_g",
+        "_g", *keys,
         F.greatest(F.ceil(F.lit(q) * F.col("_n")).cast("long"), F.lit(1)).alias("_k"),
         (F.col("_min") if lo_q == 0.0 else F.col("_b")[0]).alias("_lo"),
         (F.col("_max") if hi_q == 1.0 else F.col("_b")[1]).alias("_hi"),
     )
-    tagged = vals.join(bounds, "_g", "inner")
-    below = tagged.groupBy("_g").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))) \
-        .groupBy("_g", "_v").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = band.join(below, "_g", "inner").join(bounds.select("_g", "_k"), "_g", "inner") \
-        .withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-    picked = ranked.where(F.col("_cum") >= F.col("_k")).groupBy("_g").agg(F.min("_v").alias(out))
-    names = df.select(*keys, group_id(keys).alias("_g")).dropDuplicates(["_g"])
-    return names.join(picked, "_g", "inner").select(*keys, out)
+    # Rows below the band collapse into one count (value null); band rows are counted per value.
+    tagged = vals.select("_g", "_v").join(bounds.select("_g", "_lo", "_hi"), "_g", "inner") \
+        .where(F.col("_v") <= F.col("_hi"))
+    counts = tagged.groupBy("_g", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv")) \
+        .agg(F.count("*").alias("_c"))
+    w = Window.partitionBy("_g").orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).join(bounds.select("_g", *keys, "_k"), "_g", "inner")
+    picked = ranked.where(F.col("_bv").isNotNull() & (F.col("_cum") >= F.col("_k"))) \
+        .groupBy("_g").agg(*[F.first(k).alias(k) for k in keys], F.min("_bv").alias(out))
+    return picked.select(*keys, out)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

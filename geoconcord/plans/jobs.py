@@ -2,9 +2,11 @@
 
 Jobs that must store tables (the layered loads, the well table, snapshots)
 write into a fresh folder under the session's shared checkpoint folder and
-return what they read back. Analyses build their input lazily from the raw
-tables, so each job runs end to end on its own; in production the reports
-would read the stored gold table instead (see :mod:`geoconcord.plans.layers`).
+return what they read back. Analyses build their input (the long table, the
+gold table, the cleaned well table) from the raw tables and materialize it
+once with a reliable checkpoint in the shared checkpoint folder, so each job
+runs end to end on its own and its branches read the input instead of
+recomputing it; in production the reports read the stored gold table.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from geoconcord.operators import gold_stats, quality, report, wells
 from geoconcord.plans import layers, well_ingest
 from geoconcord.plans.layers import BRONZE, BRONZE_TABLES, GOLD, LONG_TABLE, SurfaceJob
-from geoconcord.session import work_root
+from geoconcord.session import ensure_checkpoint_dir, work_root
 from geoconcord.sources import feeds
 from geoconcord.sources.store import TableStore
 
@@ -27,12 +29,18 @@ def _store(spark: SparkSession) -> TableStore:
     return TableStore(spark, work_root(spark))
 
 
+def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, with its lineage cut."""
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.lazy_gold(spark, tables_dir)
+    return _materialized(spark, layers.lazy_gold(spark, tables_dir))
 
 
 def _long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.lazy_long_table(spark, tables_dir)
+    return _materialized(spark, layers.lazy_long_table(spark, tables_dir))
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -42,7 +50,7 @@ def _bronze(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def _well_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return well_ingest.clean_well_rows(spark, tables_dir)[0]
+    return _materialized(spark, well_ingest.clean_well_rows(spark, tables_dir)[0])
 
 
 # -- ingest and layers -----------------------------------------------------------------

@@ -156,7 +156,7 @@ class SurfaceJob:
             log.warning("counties dropped for error replies: %s", ", ".join(sorted(dropped)))
         folder = self._landing_folder("OCC", feeds.occ_bronze(raw, self.region.occ_counties), "county")
         files = landing.list_csv_files(self.spark, folder)
-        df = landing.load_csv(self.spark, files, OCC_BRONZE_SCHEMA)
+        df = landing.load_csv(self.spark, files, OCC_BRONZE_SCHEMA, landing.folder_header(self.spark, folder))
         self.store.replace(df, BRONZE, t, run=self.run, files=files)
 
     def bronze_env(self) -> None:
@@ -167,7 +167,7 @@ class SurfaceJob:
         bronze = feeds.env_bronze(raw, self.region.env_state, self.region.env_county)
         folder = self._landing_folder("ENV", bronze, "County")
         files = landing.list_csv_files(self.spark, folder)
-        df = landing.load_csv(self.spark, files, bronze.schema)
+        df = landing.load_csv(self.spark, files, bronze.schema, landing.folder_header(self.spark, folder))
         self.store.replace(df, BRONZE, t, run=self.run, files=files)
 
     def bronze_sp(self) -> None:

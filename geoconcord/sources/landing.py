@@ -14,6 +14,7 @@ unions the groups by name; a column missing from a file is null for its rows.
 from __future__ import annotations
 
 import csv
+import io
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +28,48 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
+    # Nulls are written as \N so that empty text survives the round trip as empty text.
+    "nullValue": "\\N",
 }
 # Writing trims white space unless told not to; landed text must stay exact.
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 PARTITION_COLUMN = "landing_county"
 
 
+HEADER_FILE = "_header.csv"
+
+
 def land_csv(df: DataFrame, folder: str, county_col: str) -> str:
-    """Write ``df`` as header CSV under one lower-cased folder per county; return ``folder``."""
+    """Write ``df`` as header CSV under one lower-cased folder per county; return ``folder``.
+
+    The header line is also written once to ``_header.csv`` in the folder, so
+    loading the folder's own files needs no per-file header reads.
+    """
     out = df.withColumn(PARTITION_COLUMN, F.lower(F.col(county_col))).hint("rebalance", PARTITION_COLUMN)
     out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).partitionBy(PARTITION_COLUMN).csv(folder)
+    p, fs = _fs(df.sparkSession, f"{folder}/{HEADER_FILE}")
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(_csv_line(df.columns).encode("utf-8")))
+    finally:
+        stream.close()
     return folder
 
 
+def _csv_line(names: list[str]) -> str:
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="\n").writerow(names)
+    return buf.getvalue()
+
+
+def folder_header(spark: SparkSession, folder: str) -> tuple[str, ...] | None:
+    """The header recorded by :func:`land_csv` for a landing folder, if any."""
+    p, fs = _fs(spark, f"{folder}/{HEADER_FILE}")
+    if not fs.exists(p):
+        return None
+    return read_header(spark, f"{folder}/{HEADER_FILE}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,18 +83,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """All CSV data files below ``folder``, sorted."""
+    """All CSV data files below ``folder``, sorted, listed by Spark's file index (no content read)."""
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    it = fs.listFiles(p, True)
-    files = []
-    while it.hasNext():
-        path = it.next().getPath().toString()
-        name = path.rsplit("/", 1)[-1]
-        if name.endswith(".csv") and not name.startswith(("_", ".")):
-            files.append(path)
-    return sorted(files)
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+               .option("recursiveFileLookup", "true").load(folder).select("path"))
+    return sorted(r["path"] for r in listing.collect())
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
@@ -80,18 +105,19 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line]), []))
 
 
-def load_csv(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
+def load_csv(spark: SparkSession, files: list[str], schema: StructType,
+             header: tuple[str, ...] | None = None) -> DataFrame:
     """Read landed CSV files with the types of ``schema``; columns unknown to it are text.
 
-    Files are grouped by header; the result has the union of all columns,
-    ordered as in ``schema`` first.
+    Files are grouped by header (``header`` when all files share a known one);
+    the result has the union of all columns, ordered as in ``schema`` first.
     """
     known = {f.name: f for f in schema.fields}
     if not files:
         return spark.createDataFrame([], schema)
     groups: dict[tuple[str, ...], list[str]] = {}
     for f in files:
-        groups.setdefault(read_header(spark, f), []).append(f)
+        groups.setdefault(header if header is not None else read_header(spark, f), []).append(f)
     frames = []
     for header, paths in groups.items():
         fields = [known.get(c, StructField(c, StringType())) for c in header if c != PARTITION_COLUMN]
