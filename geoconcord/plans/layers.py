@@ -155,9 +155,8 @@ class SurfaceJob:
         if dropped:
             log.warning("counties dropped for error replies: %s", ", ".join(sorted(dropped)))
         folder = self._landing_folder("OCC", feeds.occ_bronze(raw, self.region.occ_counties), "county")
-        files = landing.list_csv_files(self.spark, folder)
-        df = landing.load_csv(self.spark, files, OCC_BRONZE_SCHEMA, landing.folder_header(self.spark, folder))
-        self.store.replace(df, BRONZE, t, run=self.run, files=files)
+        df = landing.load_folder(self.spark, folder, OCC_BRONZE_SCHEMA)
+        self.store.replace(df, BRONZE, t, run=self.run, files=[folder])
 
     def bronze_env(self) -> None:
         t = BRONZE_TABLES["ENV"]
@@ -166,9 +165,8 @@ class SurfaceJob:
         raw = feeds.read_table(self.spark, self.tables_dir, feeds.ENV_TABLE)
         bronze = feeds.env_bronze(raw, self.region.env_state, self.region.env_county)
         folder = self._landing_folder("ENV", bronze, "County")
-        files = landing.list_csv_files(self.spark, folder)
-        df = landing.load_csv(self.spark, files, bronze.schema, landing.folder_header(self.spark, folder))
-        self.store.replace(df, BRONZE, t, run=self.run, files=files)
+        df = landing.load_folder(self.spark, folder, bronze.schema)
+        self.store.replace(df, BRONZE, t, run=self.run, files=[folder])
 
     def bronze_sp(self) -> None:
         t = BRONZE_TABLES["SP"]

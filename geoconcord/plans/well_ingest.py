@@ -1,7 +1,9 @@
 """Nested well records to the clean, keyed well table.
 
 Steps: read the nested records, flatten and clean them, key each row, keep
-the latest row per key (quarantining keys whose latest rows conflict), empty
+the latest row per key (quarantining keys whose latest rows conflict), cut the
+lineage of the kept rows with a checkpoint (the key check, the counts and the
+merge all read them), empty
 the stored well table keeping its schema, upsert the kept rows by ``id``, and
 write the quarantine table. The upsert counts are returned with the table.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geoconcord.operators import upsert as up
 from geoconcord.operators import wells as W
 from geoconcord.sources import feeds
+from geoconcord.session import ensure_checkpoint_dir
 from geoconcord.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -41,6 +44,8 @@ def clean_well_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 def ingest_wells(spark: SparkSession, tables_dir: str, store: TableStore, run: str | None = None) -> IngestResult:
     """Run the nested-record ingest into ``store`` and return the stored table and counts."""
     kept, quarantine = clean_well_rows(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    kept = kept.checkpoint(eager=True)
     up.empty_table(store, WELLS_LAYER, WELL_TABLE, kept, run=run)
     counts = up.upsert(store, WELLS_LAYER, WELL_TABLE, kept, run=run)
     store.replace(quarantine, WELLS_LAYER, QUARANTINE_TABLE, run=run)

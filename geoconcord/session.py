@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "geoconcord",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.files.openCostInBytes", str(256 * 1024))
         .getOrCreate()
     )
 

@@ -105,6 +105,18 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line]), []))
 
 
+def load_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read every CSV file of a folder written by :func:`land_csv` in one scan."""
+    header = folder_header(spark, folder)
+    if header is None:
+        return load_csv(spark, list_csv_files(spark, folder), schema)
+    known = {f.name: f for f in schema.fields}
+    fields = [known.get(c, StructField(c, StringType())) for c in header]
+    df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("pathGlobFilter", "*.csv")
+          .option("recursiveFileLookup", "true").schema(StructType(fields)).csv(folder))
+    return df.select(*[f.name for f in schema.fields if f.name in header], *[c for c in header if c not in known])
+
+
 def load_csv(spark: SparkSession, files: list[str], schema: StructType,
              header: tuple[str, ...] | None = None) -> DataFrame:
     """Read landed CSV files with the types of ``schema``; columns unknown to it are text.
