@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoconcord.operators import gold_stats, quality, report, wells
+from geoconcord.operators import gold_stats, quality, report, spatial, wells
 from geoconcord.plans import layers, well_ingest
 from geoconcord.plans.layers import BRONZE, BRONZE_TABLES, GOLD, LONG_TABLE, SurfaceJob
 from geoconcord.session import ensure_checkpoint_dir, work_root
+from geoconcord.functions.text import normalize_text
 from geoconcord.sources import feeds
 from geoconcord.sources.store import TableStore
 
@@ -323,3 +324,26 @@ def repo_vs_vendor_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def well_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = feeds.read_table(spark, tables_dir, feeds.WELL_RECORDS_TABLE)
     return wells.well_record_changes(wells.cleaned_records(raw))
+
+
+# -- proximity and identity -----------------------------------------------------------------
+
+def near_duplicate_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of distinct keys whose points in one vendor lie within 2 m."""
+    return spatial.near_duplicate_locations(_long(spark, tables_dir))
+
+
+def nearest_well(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest other gold well of each gold well."""
+    return spatial.nearest_well(_materialized(spark, gold_stats.consensus_location(_gold(spark, tables_dir))))
+
+
+def well_pad_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drilling pads: chains of consensus points each within 30 m of another."""
+    return spatial.well_pad_clusters(_materialized(spark, gold_stats.consensus_location(_gold(spark, tables_dir))))
+
+
+def well_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor records resolved into wells by key or by close location with the same lease name."""
+    long = _materialized(spark, layers.lazy_long_table(spark, tables_dir, extra=("source_key",)))
+    return spatial.well_identity_groups(long, normalize_text(quality.lease_name(long)))
