@@ -145,3 +145,21 @@ def load_csv(spark: SparkSession, files: list[str], schema: StructType,
             merged = merged.withColumn(f.name, F.lit(None).cast(f.dataType))
             order.append(f.name)
     return merged.select(*[f.name for f in schema.fields if f.name in order], *extra)
+
+
+def append_new_files(spark: SparkSession, store, layer: str, table: str, files: list[str],
+                     schema: StructType, run: str | None = None) -> list[str]:
+    """Append landed CSV files not loaded before to a stored table; return the files loaded.
+
+    A file is identified by its path; a path offered again is skipped. Files
+    whose header brings new columns widen the table: rows from files lacking a
+    column read null in it. The loaded paths are recorded in the same commit as
+    the rows, so a restart between batches neither loses nor repeats a file.
+    """
+    done = store.loaded_files(layer, table)
+    new = sorted({f for f in files if f not in done})
+    if not new:
+        return []
+    df = load_csv(spark, new, schema)
+    store.append(df, layer, table, run=run, files=new)
+    return new
