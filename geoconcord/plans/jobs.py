@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoconcord.operators import gold_stats, quality, report, spatial, wells
+from geoconcord.operators import gold_stats, models, quality, report, spatial, wells
 from geoconcord.plans import layers, well_ingest
 from geoconcord.plans.layers import BRONZE, BRONZE_TABLES, GOLD, LONG_TABLE, SurfaceJob
 from geoconcord.session import ensure_checkpoint_dir, work_root
@@ -347,3 +347,15 @@ def well_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor records resolved into wells by key or by close location with the same lease name."""
     long = _materialized(spark, layers.lazy_long_table(spark, tables_dir, extra=("source_key",)))
     return spatial.well_identity_groups(long, normalize_text(quality.lease_name(long)))
+
+
+# -- models ---------------------------------------------------------------------------------------
+
+def disagreement_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned probability that a well's vendors disagree by more than 500 m, with held-out AUC."""
+    return models.disagreement_risk_model(_long(spark, tables_dir))
+
+
+def location_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust anomaly scores of each vendor point against the other vendors and its county."""
+    return models.location_anomaly_scores(_long(spark, tables_dir))
