@@ -101,10 +101,10 @@ def latest_rows(cleaned: DataFrame, key: str = "id", order: str = "app_row_chang
     hashed = cleaned.select(*cols, *_row_hashes(cleaned, cols))
     latest = hashed.groupBy(key).agg(F.max(order).alias("_latest"))
     cand = hashed.join(latest, key, "inner").where(F.col(order).eqNullSafe(F.col("_latest"))).drop("_latest")
-    verdict = cand.groupBy(key).agg(
+    agreement = cand.groupBy(key).agg(
         ((F.min("_h1") == F.max("_h1")) & (F.min("_h2") == F.max("_h2"))).alias("_same"))
-    kept = cand.join(verdict.where("_same"), key, "left_semi").dropDuplicates([key]).select(*cols)
-    quarantine = cand.join(verdict.where(~F.col("_same")), key, "left_semi").dropDuplicates(["_h1", "_h2", key]) \
+    kept = cand.join(agreement.where("_same"), key, "left_semi").dropDuplicates([key]).select(*cols)
+    quarantine = cand.join(agreement.where(~F.col("_same")), key, "left_semi").dropDuplicates(["_h1", "_h2", key]) \
         .select(*cols)
     return kept, quarantine
 

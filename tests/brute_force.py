@@ -8,7 +8,7 @@ import re
 
 import pandas as pd
 
-from geo_reference import python_vincenty
+from geo_oracle import python_vincenty
 
 CLARKE_A, CLARKE_B = 6378206.4, 6356583.8
 WGS_A, WGS_F = 6378137.0, 1 / 298.257223563

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from geo_reference import python_vincenty
+from geo_oracle import python_vincenty
 from geoconcord.functions import geodesy as G
 
 # (lon1, lat1, lon2, lat2, metres): published and regression values, 1 mm tolerance.

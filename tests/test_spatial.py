@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from geo_reference import python_vincenty
+from geo_oracle import python_vincenty
 from geoconcord.operators import spatial
 
 
