@@ -102,8 +102,7 @@ def nearest_other(points: DataFrame, key: str = "uwi_10", radii=NEAREST_RADII_M)
     return pts.select(key).join(out, key, "left")
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label of every node: the smallest ``label`` reachable through ``edges``.
 
     ``nodes`` has ``node`` and ``label`` (comparable; nodes that should never
@@ -114,7 +113,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = nodes.select("node", F.col("label").alias("comp")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         spread = und.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("comp", "c"), "dst") \
             .select(F.col("src").alias("node"), "c")
         lowered = labels.join(spread.groupBy("node").agg(F.min("c").alias("c")), "node", "left") \
@@ -125,8 +125,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                                                             .alias("comp")).checkpoint(eager=True)
         changed = jumped.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old"))
         labels = jumped
-        if changed.isEmpty():
-            break
+        settled = changed.isEmpty()
     return labels.withColumnRenamed("comp", "component")
 
 

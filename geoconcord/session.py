@@ -8,6 +8,7 @@ as in local tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,13 +18,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "geoconcord",
-                  shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution on."""
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution on.
+
+    ``shuffle_partitions`` is left to the cluster unless given: adaptive execution
+    merges partitions but never adds any.
+    """
+    builder = SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -47,13 +54,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when unset."""
+    """Return the session's checkpoint folder, creating a local one only for a local master.
+
+    Executors of a cluster do not share the machine's temporary folder, so there
+    an unset ``spark.checkpoint.dir`` is an error.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors of {master} share")
     local = tempfile.mkdtemp(prefix="geoconcord-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_CONF, local)
     return local
 
 
