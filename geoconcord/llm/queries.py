@@ -10,8 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoconcord.llm import (decontamination, html_text, jaccard_join, language_id, mixing, nearest_vectors, sharding,
-                            url_reputation, warc)
+from geoconcord.llm import (decontamination, html_text, jaccard_join, language_id, mixing, nearest_vectors, repeats,
+                            sharding, url_reputation, warc)
 from geoconcord.session import work_root
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -70,6 +70,11 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken")
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur elsewhere too."""
+    return repeats.remove_repeats(_table(spark, tables, "documents")).drop("spans")
+
+
 def shard_plan(spark: SparkSession, tables: str) -> DataFrame:
     """Deal all documents to eight shards in a reproducible random order, with equal row counts."""
     text = F.coalesce(F.col("text"), F.lit(""))
