@@ -9,10 +9,14 @@ count nothing, so they are skipped. Crowded ones are also indexed with each
 shingle left out in turn and then count double. For every band of sizes, the
 number of segments and the crowding limit are those of least expected cost.
 
-Sets that meet in the index are compared in full. Equal sets are one node of the
-link graph, and in each index entry all sets are first compared with the
-smallest one, which settles groups of near copies of any size in linear time;
-only sets that are still in different components are then compared in pairs.
+Sets that meet in the index are first compared by profile: how many of their
+shingles fall in each of a fixed number of classes. Profiles cannot differ more
+than the sets do, so this rules out most chance encounters without their texts.
+The rest are compared in full. Equal sets are one node of the link graph. At first
+the sets of an index entry are compared with one of them only, and entries whose
+sets have come to lie in one component are done, which settles groups of near
+copies of any size in linear time. Among the sets that are left, every pair whose
+profiles allow it is compared, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from itertools import islice
 from math import exp, factorial, inf, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +38,9 @@ from geoconcord.operators.spatial import connected_components
 
 BAND_GROWTH = 1.5
 MEMBERS_PER_TASK_GROUP = 256
+PROFILE_CLASSES = 128
+BROADCAST_ROWS = 20_000
+LEADER_TURNS = 2
 _SEGMENT, _BAND = np.uint64(0xD6E8FEB86659FD93), 0xA0761D6478BD642F
 
 
@@ -56,6 +64,11 @@ class Similarity:
         return 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
 
+    def possible(self, sizes: np.ndarray, differences: np.ndarray) -> np.ndarray:
+        """Whether sets of these total sizes with at least so many differences can be similar."""
+        return differences * (100 + self.percent) <= (100 - self.percent) * sizes
+
+
 def band_of(size: int) -> int:
     band, top = 0, 1
     while size > top:
@@ -123,27 +136,37 @@ def index_entries(shingles: np.ndarray, similarity: Similarity) -> tuple[np.ndar
     return mix(np.concatenate(keys)).view(np.int64), short
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each class, counted up to 255."""
+    classes = (shingles >> np.uint64(40)).astype(np.int64) % PROFILE_CLASSES
+    return np.minimum(np.bincount(classes, minlength=PROFILE_CLASSES), 255).astype(np.uint8).tobytes()
+
+
+def _profile_rows(profiles: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, PROFILE_CLASSES).astype(np.int64)
+
+
 def _as_bytes(text: pa.Scalar) -> bytes:
     value = text.as_py()
     return b"" if value is None else value.encode("utf-8", "replace")
 
 
 def shingle_sets(docs: DataFrame, similarity: Similarity, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and ``short`` of every document."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets), ``short`` and ``profile`` of every document."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 found = shingle_set(_as_bytes(text), width)
                 short = bool(len(found)) and index_entries(found, similarity)[1] if len(found) < 1000 else False
-                rows.append((len(found), int(mix(mix(found).sum(keepdims=True)).view(np.int64)[0]), short))
-            columns = [list(c) for c in zip(*rows)] or [[]] * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_())))],
-                ["doc_id", "n_shingles", "set_id", "short"])
+                rows.append((len(found), int(mix(mix(found).sum(keepdims=True)).view(np.int64)[0]), short, profile(found)))
+            columns = [list(c) for c in zip(*rows)] or [[]] * 4
+            types = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))],
+                                             ["doc_id", "n_shingles", "set_id", "short", "profile"])
 
     return docs.mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                                    "n_shingles long, set_id long, short boolean")
+                                    "n_shingles long, set_id long, short boolean, profile binary")
 
 
 def _index(docs: DataFrame, similarity: Similarity, width: int) -> DataFrame:
@@ -168,13 +191,16 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, similar: Callable[[bytes, b
     """Those ``pairs`` (``a``, ``b``: document ids) whose texts are similar.
 
     Texts travel once per pair, those of ``a`` once per a few hundred partners,
-    and a task holds one text at a time next to the current one.
+    and a task holds one text at a time next to the current one. A short list of
+    pairs goes to the texts instead, so that only the texts it names move.
     """
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK_GROUP).alias("shares"))
     part = F.pmod(F.xxhash64("b"), F.col("shares"))
     wanted = pairs.join(shares, "a").select("a", part.alias("part"), F.lit(1).alias("place"), F.col("b").alias("doc_id")) \
         .unionByName(shares.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("part"),
                                    F.lit(0).alias("place"), F.col("a").alias("doc_id")))
+    wanted = wanted.checkpoint()
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     dealt = docs.select("doc_id", "text").join(wanted, "doc_id").repartition("a", "part") \
         .sortWithinPartitions("a", "part", "place")
 
@@ -194,23 +220,87 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, similar: Callable[[bytes, b
     return dealt.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _links_of_short(docs: DataFrame, short: DataFrame, similarity: Similarity, width: int, block: int = 512) -> DataFrame:
-    """Links of the few sets that the index may miss, each compared with all documents, in blocks."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    out = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
-    rows = docs.join(short, "doc_id", "left_semi").select("doc_id", "text").toLocalIterator()
-    while part := [(r[0], shingle_set((r[1] or "").encode("utf-8", "replace"), width)) for r in islice(rows, block)]:
+def _pairs_of_short(nodes: DataFrame, similarity: Similarity, block: int = 512) -> DataFrame:
+    """Pairs of the few sets that the index may miss with every set whose profile allows a link, in blocks."""
+    out = nodes.sparkSession.createDataFrame([], "a long, b long")
+    rows = nodes.where("short").select("set_id", "n", "profile").toLocalIterator()
+    while part := list(islice(rows, block)):
         def compare(batches: Iterator[pa.RecordBatch], part: list = part) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = []
-                for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                    own = shingle_set(_as_bytes(text), width)
-                    found += [(a, doc.as_py()) for a, other in part if len(own) and similarity.holds(own, other)]
-                columns = [list(c) for c in zip(*found)] or [[], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, batch.schema.field("doc_id").type) for c in columns], ["a", "b"])
+                owner, size = (batch.column(c).to_numpy() for c in ("set_id", "n"))
+                profiles = _profile_rows(batch.column("profile").to_pylist())
+                for a, n, own in part:
+                    differences = np.abs(profiles - _profile_rows([own])).sum(axis=1)
+                    b = owner[similarity.possible(size + n, differences) & (owner != a)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(b), a)), pa.array(b)], ["a", "b"])
+
+        out = out.unionByName(nodes.select("set_id", "n", "profile").mapInArrow(compare, "a long, b long"))
+    return out
+
 
-        out = out.unionByName(docs.select("doc_id", "text").mapInArrow(compare, f"a {kind}, b {kind}"))
-    return out.where("a != b")
+def _components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of every linked document."""
+    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return connected_components(links.sparkSession, ends.withColumn("label", F.col("node")), edges)
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further ``links``, worked out on the components that these connect."""
+    name = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
+    ends = links.join(name("a"), "a").join(name("b"), "b").where("a_in != b_in")
+    joined = _components(ends.select(F.col("a_in").alias("a"), F.col("b_in").alias("b")).distinct())
+    return found.join(joined.select(F.col("node").alias("component"), F.col("component").alias("_now")), "component", "left") \
+        .select("node", F.coalesce("_now", "component").alias("component")).checkpoint()
+
+
+def _unsettled(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The index entries whose sets lie in more than one component, with each set's component."""
+    entry = Window.partitionBy("key")
+    return shared.join(found, F.col("doc_id") == F.col("node")).select("key", "set_id", "component") \
+        .withColumn("low", F.min("component").over(entry)).withColumn("high", F.max("component").over(entry)) \
+        .where("low < high").drop("low", "high")
+
+
+def _possible_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """``a`` and ``b``: sets of one index entry in different components whose profiles allow a link.
+
+    Each entry's sets are ordered by size and compared with the next larger ones
+    in blocks, so that only pairs that pass leave the task.
+    """
+    def compare(held: list[tuple]) -> Iterator[tuple[int, int]]:
+        held.sort()
+        size, component, owner = (np.array(c) for c in list(zip(*held))[:3])
+        profiles = _profile_rows([h[3] for h in held]).astype(np.int16)
+        ends = np.searchsorted(size, size * 100 // similarity.percent, side="right")
+        for i, end in enumerate(ends[:-1]):
+            other = i + 1 + np.flatnonzero(component[i + 1:end] != component[i])
+            if len(other):
+                differences = np.abs(profiles[other] - profiles[i]).sum(axis=1, dtype=np.int64)
+                for j in other[similarity.possible(size[other] + size[i], differences)]:
+                    yield min(owner[i], owner[j]), max(owner[i], owner[j])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+        seen: set[tuple[int, int]] = set()
+
+        def flush() -> set[tuple[int, int]]:
+            new = set(compare(held)) - seen if len(held) > 1 else set()
+            seen.update(new)
+            return new
+
+        for batch in batches:
+            found = []
+            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "n", "component", "set_id", "profile"))):
+                if row[0] != key:
+                    found += flush()
+                    key, held = row[0], []
+                held.append(row[1:])
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        last = list(flush())
+        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in last], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return entries.repartition("key").sortWithinPartitions("key").mapInArrow(pairs, "a long, b long")
 
 
 def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5,
@@ -226,50 +316,41 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
     sets = shingle_sets(docs, similarity, width).checkpoint()
     nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("short").alias("short"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("short").alias("short"),
+        F.first("profile").alias("profile")).checkpoint()
 
     def similar(a: bytes, b: bytes) -> bool:
         return similarity.holds(shingle_set(a, width), shingle_set(b, width))
 
+    @F.pandas_udf("boolean")
+    def possible(sizes: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(similarity.possible(sizes.to_numpy(), np.abs(_profile_rows(a) - _profile_rows(b)).sum(axis=1)))
+
     def compared(pairs: DataFrame) -> DataFrame:
-        """Links among pairs of sets, by their documents; sizes that cannot match are not compared."""
-        a, b = (nodes.select(F.col("set_id").alias(s), F.col("doc_id").alias(f"{s}_doc"), F.col("n").alias(f"{s}_n"))
-                for s in "ab")
-        sized = pairs.distinct().join(a, "a").join(b, "b").where(
-            F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
-        return similar_pairs(docs, sized.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")), similar)
+        """Links among pairs of sets, by their documents; pairs whose profiles differ too much are not compared."""
+        a, b = (nodes.select(F.col("set_id").alias(s), F.col("doc_id").alias(f"{s}_doc"), F.col("n").alias(f"{s}_n"),
+                             F.col("profile").alias(f"{s}_profile")) for s in "ab")
+        near = pairs.distinct().join(a, "a").join(b, "b").where(possible(F.col("a_n") + F.col("b_n"), "a_profile", "b_profile"))
+        return similar_pairs(docs, near.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")), similar)
 
     entry = Window.partitionBy("key")
-    other = (F.col("set_id") != F.col("first")) & (F.col("set_id") != F.col("last"))
-    shared = _index(docs, similarity, width).withColumn("first", F.min("set_id").over(entry)) \
-        .withColumn("last", F.max("set_id").over(entry)).where("first < last") \
-        .withColumn("more", F.max(other).over(entry)).distinct().checkpoint()
-    links = compared(shared.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")))
-    if not (short := nodes.where("short").select("doc_id")).isEmpty():
-        links = links.unionByName(_links_of_short(docs, short, similarity, width))
-    links = links.checkpoint()
-
-    def components(links: DataFrame) -> DataFrame:
-        edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        return connected_components(docs.sparkSession, ends.withColumn("label", F.col("node")), edges)
-
-    found = components(links)
-    labelled = shared.where("more").join(nodes, "set_id").join(found, F.col("doc_id") == F.col("node"), "left") \
-        .select("key", "set_id", "first", "n", F.coalesce("component", "doc_id").alias("component"))
-    open_entries = labelled.withColumn("low", F.min("component").over(entry)) \
-        .withColumn("high", F.max("component").over(entry)).where("low < high").drop("low", "high")
-    left, right = (open_entries.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("set_id", "n", "component")], *f)
-                   for s, f in (("a", ["first"]), ("b", [])))
-    rest = left.join(right, "key").where("a_set_id < b_set_id and a_set_id != first and a_component != b_component") \
-        .where(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) \
-        .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct().checkpoint()
-    if not rest.isEmpty():
-        more = compared(rest).checkpoint()
-        found = components(links.unionByName(more)) if not more.isEmpty() else found
-    own = nodes.join(found, F.col("doc_id") == F.col("node"), "left") \
-        .select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
-    own = sets.join(own, "set_id", "left").select(
+    shared = _index(docs, similarity, width).withColumn("low", F.min("set_id").over(entry)) \
+        .withColumn("high", F.max("set_id").over(entry)).where("low < high").select("key", "set_id").distinct().checkpoint()
+    shared = shared.join(nodes.select("set_id", "doc_id"), "set_id").checkpoint()
+    found = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    for turn in range(LEADER_TURNS + 1):
+        unsettled = _unsettled(shared, found).checkpoint()
+        if turn < LEADER_TURNS:
+            leader = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "component")).over(entry)
+            pairs = unsettled.withColumn("leader", leader).where("component != leader.component") \
+                .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b"))
+            pairs = pairs if turn else pairs.unionByName(_pairs_of_short(nodes, similarity))
+        else:
+            pairs = _possible_pairs(unsettled.join(nodes.select("set_id", "n", "profile"), "set_id"), similarity)
+        more = compared(pairs).checkpoint()
+        if not more.isEmpty():
+            found = _joined(found, more)
+    own = nodes.join(found, F.col("doc_id") == F.col("node")).select("set_id", F.col("component").alias("component_id"))
+    return sets.join(own, "set_id", "left").select(
         F.col("doc_id").alias(id_column), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
-    return own
