@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Placeholder magnitude for unknown measurements: |x| at or above it means unknown.
 SENTINEL_LIMIT = 1e30
 
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
-_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def _c(x) -> Column:

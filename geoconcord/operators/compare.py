@@ -100,13 +100,13 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFram
     """
     right_cols = [c for c in right.columns if c != key]
     matched = left.join(right, key, "inner")
-    unmatched = left.join(right.select(key), key, "left_anti").select(
+    unmatched = left.join(right.select(key).distinct(), key, "left_anti").select(
         *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
     return matched.unionByName(unmatched)
 
 
 def surface_locations(long: DataFrame, min_points: int = 2) -> DataFrame:
     """The gold wide table from the long well-header table."""
-    wide = min_sources_filter(vendor_pivot(long), min_points)
-    named = left_join_skew_safe(wide, env_names(long), "uwi_10")
-    return with_pair_distances(named).select(*GOLD_COLUMNS)
+    # Distances are measured once per key, before names repeat its row.
+    wide = with_pair_distances(min_sources_filter(vendor_pivot(long), min_points))
+    return left_join_skew_safe(wide, env_names(long), "uwi_10").select(*GOLD_COLUMNS)

@@ -120,9 +120,9 @@ def coordinate_quality(occ: DataFrame, env: DataFrame, sp: DataFrame) -> DataFra
 def key_class(c: Column) -> Column:
     digits = F.regexp_replace(c, "-", "")
     return (F.when(c.isNull(), "null")
-            .when(c.rlike("^[0-9]{10}$"), "digits10")
-            .when(c.rlike("^[0-9]{14}$"), "digits14")
-            .when(c.rlike("^[0-9-]*-[0-9-]*$") & digits.rlike("^([0-9]{10}|[0-9]{14})$"), "dashed")
+            .when(c.rlike(r"^[0-9]{10}\z"), "digits10")
+            .when(c.rlike(r"^[0-9]{14}\z"), "digits14")
+            .when(c.rlike(r"^[0-9-]*-[0-9-]*\z") & digits.rlike(r"^([0-9]{10}|[0-9]{14})\z"), "dashed")
             .otherwise("other"))
 
 
@@ -312,7 +312,7 @@ def validation_rows(occ: DataFrame, env: DataFrame, sp: DataFrame) -> DataFrame:
                 bad_text = bad_text | (F.col(c).isNotNull() & decimal_text_to_double(c).isNull())
         rules = [
             ("no_key", key.isNull()),
-            ("bad_key", key.isNotNull() & ~key.rlike("^[0-9]{10}$")),
+            ("bad_key", key.isNotNull() & ~key.rlike(r"^[0-9]{10}\z")),
             ("no_point", ~G.valid_coordinates(lon, lat)),
             ("bad_range", F.coalesce((alat > 90) | (alon > 180), F.lit(False))),
             ("bad_text", bad_text),

@@ -10,10 +10,10 @@ Nearest neighbours search rings of growing radius; a point is settled at the
 first radius within which it has a neighbour, so every point is answered
 exactly and only isolated points reach the wide radii.
 
-Connected components use min-label propagation with pointer jumping: each
-round lowers every node's label to the smallest label among itself and its
-neighbours, then replaces a label by the label of the node it names. Rounds
-are checkpointed to cut lineage; the loop ends when no label changes.
+Connected components contract the graph: in each round every group joins the
+neighbour, or itself, that draws the smallest random number, and links within a
+group go. About half of the groups vanish per round, however long the chains
+are. Rounds are checkpointed to cut lineage; the loop ends when no link is left.
 """
 
 from __future__ import annotations
@@ -110,23 +110,22 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     ``src`` and ``dst``. Returns ``node`` and ``component``.
     """
     ensure_checkpoint_dir(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
+    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("label").alias("comp")).checkpoint(eager=True)
-    settled = False
-    while not settled:
-        spread = und.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("comp", "c"), "dst") \
-            .select(F.col("src").alias("node"), "c")
-        lowered = labels.join(spread.groupBy("node").agg(F.min("c").alias("c")), "node", "left") \
-            .select("node", F.least("comp", F.coalesce("c", "comp")).alias("comp"))
-        # Pointer jumping: a label names a node; take that node's label when smaller.
-        named = lowered.select(F.col("node").alias("comp"), F.col("comp").alias("jump"))
-        jumped = lowered.join(named, "comp", "left").select("node", F.least("comp", F.coalesce("jump", "comp"))
-                                                            .alias("comp")).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old"))
-        labels = jumped
-        settled = changed.isEmpty()
-    return labels.withColumnRenamed("comp", "component")
+    groups = nodes.select("node", "label", F.col("node").alias("group")).checkpoint(eager=True)
+    turn = 0
+    while not links.isEmpty():
+        drawn = lambda c: F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("draw"), F.col(c).alias("name"))
+        step = links.groupBy(F.col("src").alias("group")).agg(F.min(drawn("dst")).alias("other")) \
+            .select("group", F.least(drawn("group"), F.col("other"))["name"].alias("into")).checkpoint(eager=True)
+        ends = [step.select(F.col("group").alias(c), F.col("into").alias(f"{c}_into")) for c in ("src", "dst")]
+        links = links.join(ends[0], "src").join(ends[1], "dst").where("src_into != dst_into") \
+            .select(F.col("src_into").alias("src"), F.col("dst_into").alias("dst")).distinct().checkpoint(eager=True)
+        groups = groups.join(step, "group", "left").select("node", "label", F.coalesce("into", "group").alias("group")) \
+            .checkpoint(eager=True)
+        turn += 1
+    names = groups.groupBy("group").agg(F.min("label").alias("component"))
+    return groups.join(names, "group").select("node", "component")
 
 
 def near_duplicate_locations(long: DataFrame, radius_m: float = 2.0) -> DataFrame:

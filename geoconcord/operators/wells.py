@@ -91,7 +91,8 @@ def cleaned_records(records: DataFrame) -> DataFrame:
 
 
 def _row_hashes(df: DataFrame, columns: list[str]) -> list[Column]:
-    cols = [F.col(c) for c in columns]
+    # Hashes pass over nulls, so where they stand is hashed too.
+    cols = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
     return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
 
 

@@ -84,7 +84,7 @@ def sp_report_underscored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report with spaces in column names replaced by '_' (colliding names fail the job)."""
     store = _store(spark)
     raw = feeds.read_table(spark, tables_dir, feeds.SP_TABLE)
-    renamed = feeds.underscore_columns(feeds.sp_bronze(raw))
+    renamed = feeds.sp_bronze(feeds.underscore_columns(raw))
     store.replace(renamed, BRONZE, BRONZE_TABLES["SP"])
     return store.read(BRONZE, BRONZE_TABLES["SP"])
 
@@ -126,32 +126,32 @@ def surface_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disagreement_report(spark: SparkSession, tables_dir: str, threshold: str = "500", prefix: str = "") -> DataFrame:
     """Triplet wells where some vendor pair is farther apart than the threshold."""
-    return report.disagreement_report(_gold(spark, tables_dir), threshold, prefix)
+    return report.disagreement_report(layers.lazy_gold(spark, tables_dir), threshold, prefix)
 
 
 def disagreement_summary(spark: SparkSession, tables_dir: str, threshold: str = "500", prefix: str = "") -> DataFrame:
     """Triplet and flagged counts, their percentage and the map centre."""
-    return report.disagreement_summary(_gold(spark, tables_dir), threshold, prefix)
+    return report.disagreement_summary(layers.lazy_gold(spark, tables_dir), threshold, prefix)
 
 
 def disagreement_markers(spark: SparkSession, tables_dir: str, threshold: str = "500", prefix: str = "") -> DataFrame:
     """Map markers for the flagged wells, one per row and vendor."""
-    return report.disagreement_markers(_gold(spark, tables_dir), threshold, prefix)
+    return report.disagreement_markers(layers.lazy_gold(spark, tables_dir), threshold, prefix)
 
 
 def county_marker_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centre of the flagged markers per county code."""
-    return report.county_marker_centres(_gold(spark, tables_dir))
+    return report.county_marker_centres(layers.lazy_gold(spark, tables_dir))
 
 
 def threshold_all_wells(spark: SparkSession, tables_dir: str, threshold: float = 100.0) -> DataFrame:
     """Gold wells where every vendor pair disagrees by more than the threshold."""
-    return report.threshold_all_wells(_gold(spark, tables_dir), threshold)
+    return report.threshold_all_wells(layers.lazy_gold(spark, tables_dir), threshold)
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and wells over each of several thresholds."""
-    return report.threshold_sweep(_gold(spark, tables_dir))
+    return report.threshold_sweep(layers.lazy_gold(spark, tables_dir))
 
 
 # -- vendor comparisons -------------------------------------------------------------------
@@ -161,31 +161,31 @@ def vendor_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def county_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_stats.county_disagreement(_long(spark, tables_dir))
+    return gold_stats.county_disagreement(layers.lazy_long_table(spark, tables_dir))
 
 
 def operator_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_stats.operator_disagreement(_long(spark, tables_dir))
+    return gold_stats.operator_disagreement(layers.lazy_long_table(spark, tables_dir))
 
 
 def odd_vendor_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_stats.odd_vendor_out(_gold(spark, tables_dir))
+    return gold_stats.odd_vendor_out(layers.lazy_gold(spark, tables_dir))
 
 
 def consensus_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_stats.consensus_location(_gold(spark, tables_dir))
+    return gold_stats.consensus_location(layers.lazy_gold(spark, tables_dir))
 
 
 def distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_stats.distance_histogram(_gold(spark, tables_dir))
+    return gold_stats.distance_histogram(layers.lazy_gold(spark, tables_dir))
 
 
 def vendor_offset_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_stats.vendor_offset_by_county(_gold(spark, tables_dir))
+    return gold_stats.vendor_offset_by_county(layers.lazy_gold(spark, tables_dir))
 
 
 def sign_flip_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_stats.sign_flip_candidates(_gold(spark, tables_dir))
+    return gold_stats.sign_flip_candidates(layers.lazy_gold(spark, tables_dir))
 
 
 def datum_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def datum_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_stats.approx_distance_quantiles(_gold(spark, tables_dir))
+    return gold_stats.approx_distance_quantiles(layers.lazy_gold(spark, tables_dir))
 
 
 def sampled_disagreement_rate(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
@@ -203,19 +203,19 @@ def sampled_disagreement_rate(spark: SparkSession, tables_dir: str, fraction: fl
 # -- feed audits ----------------------------------------------------------------------------
 
 def status_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.status_crosswalk(_long(spark, tables_dir))
+    return quality.status_crosswalk(layers.lazy_long_table(spark, tables_dir))
 
 
 def name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.name_mismatch(_long(spark, tables_dir))
+    return quality.name_mismatch(layers.lazy_long_table(spark, tables_dir))
 
 
 def operator_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.operator_mismatch(_long(spark, tables_dir))
+    return quality.operator_mismatch(layers.lazy_long_table(spark, tables_dir))
 
 
 def grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.grid_density(_long(spark, tables_dir))
+    return quality.grid_density(layers.lazy_long_table(spark, tables_dir))
 
 
 def coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,15 +240,15 @@ def duplicate_vendor_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vendor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.vendor_coverage(_long(spark, tables_dir))
+    return quality.vendor_coverage(layers.lazy_long_table(spark, tables_dir))
 
 
 def missing_vendor_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.missing_vendor_wells(_long(spark, tables_dir))
+    return quality.missing_vendor_wells(layers.lazy_long_table(spark, tables_dir))
 
 
 def county_name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.county_name_crosswalk(_long(spark, tables_dir),
+    return quality.county_name_crosswalk(layers.lazy_long_table(spark, tables_dir),
                                          feeds.read_table(spark, tables_dir, feeds.WELL_RECORDS_TABLE))
 
 
@@ -257,11 +257,11 @@ def sp_datum_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.approx_distinct_wells(_long(spark, tables_dir))
+    return quality.approx_distinct_wells(layers.lazy_long_table(spark, tables_dir))
 
 
 def approx_top_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.approx_top_operators(_long(spark, tables_dir))
+    return quality.approx_top_operators(layers.lazy_long_table(spark, tables_dir))
 
 
 def feed_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def nested_well_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def well_point_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wells.point_preview(_well_table(spark, tables_dir))
+    return wells.point_preview(well_ingest.clean_well_rows(spark, tables_dir)[0])
 
 
 def well_point_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,11 +290,11 @@ def well_point_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lateral_displacement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wells.lateral_displacement(_well_table(spark, tables_dir))
+    return wells.lateral_displacement(well_ingest.clean_well_rows(spark, tables_dir)[0])
 
 
 def production_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wells.production_by_field(_well_table(spark, tables_dir))
+    return wells.production_by_field(well_ingest.clean_well_rows(spark, tables_dir)[0])
 
 
 def spud_year_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,11 +302,11 @@ def spud_year_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_sequence_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wells.date_sequence_violations(_well_table(spark, tables_dir))
+    return wells.date_sequence_violations(well_ingest.clean_well_rows(spark, tables_dir)[0])
 
 
 def elevation_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wells.elevation_checks(_well_table(spark, tables_dir))
+    return wells.elevation_checks(well_ingest.clean_well_rows(spark, tables_dir)[0])
 
 
 def repo_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

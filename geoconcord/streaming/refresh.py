@@ -80,25 +80,17 @@ def occ_page_stream(spark: SparkSession, folder: str, store: TableStore, schema:
         if not _applied(store, OCC_RAW, batch_id, "occ"):
             store.append(batch, STREAM_LAYER, OCC_RAW, run=run)
         raw = store.read(STREAM_LAYER, OCC_RAW)
-        counties = batch.select("county").distinct()
-        touched = raw.join(counties, "county", "left_semi")
-        fresh = feeds.occ_bronze(touched.drop("_page_county")).join(
-            _feature_counties(touched), "objectid", "left").withColumn("_page_county", F.col("_pc"))
-        fresh = fresh.drop("_pc")
-        _swap_groups(store, OCC_OUT, fresh, counties.select(F.col("county").alias("_page_county")),
-                     "_page_county", run)
+        # A feature may be landed under several counties, so it is worked out anew from all of them.
+        found = raw.where(F.col("attributes").isNotNull()).withColumn(
+            "_id", F.get_json_object("attributes", "$.objectid").try_cast("long"))
+        touched = found.join(batch.select("county").distinct(), "county", "left_semi") \
+            .select(F.col("_id").alias("objectid")).distinct()
+        pages = found.join(touched, F.col("_id").eqNullSafe(F.col("objectid")), "left_semi").drop("_id") \
+            .unionByName(raw.where(F.col("attributes").isNull()))
+        _swap_groups(store, OCC_OUT, feeds.occ_bronze(pages), touched, "objectid", run)
 
     _run(spark, read_stream(spark, folder, schema), store, "occ_pages", handle)
-    return store.read(STREAM_LAYER, OCC_OUT).drop("_page_county")
-
-
-def _feature_counties(raw: DataFrame) -> DataFrame:
-    """The landed county of each feature (its latest fetch)."""
-    feats = raw.where(F.col("attributes").isNotNull()).select(
-        F.get_json_object("attributes", "$.objectid").try_cast("long").alias("objectid"), "county", "fetched_at",
-        "attributes")
-    return feats.groupBy("objectid").agg(F.max(F.struct("fetched_at", "attributes", "county")).alias("w")) \
-        .select("objectid", F.col("w.county").alias("_pc"))
+    return store.read(STREAM_LAYER, OCC_OUT)
 
 
 # -- nested well records ----------------------------------------------------------------------
