@@ -117,13 +117,13 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     while not links.isEmpty():
         drawn = lambda c: F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("draw"), F.col(c).alias("name"))
         step = links.groupBy(F.col("src").alias("group")).agg(F.min(drawn("dst")).alias("other")) \
-            .select("group", F.least(drawn("group"), F.col("other"))["name"].alias("into")).checkpoint(eager=True)
+            .select("group", F.least(drawn("group"), F.col("other"))["name"].alias("into"))
         ends = [step.select(F.col("group").alias(c), F.col("into").alias(f"{c}_into")) for c in ("src", "dst")]
         links = links.join(ends[0], "src").join(ends[1], "dst").where("src_into != dst_into") \
             .select(F.col("src_into").alias("src"), F.col("dst_into").alias("dst")).distinct().checkpoint(eager=True)
-        groups = groups.join(step, "group", "left").select("node", "label", F.coalesce("into", "group").alias("group")) \
-            .checkpoint(eager=True)
+        groups = groups.join(step, "group", "left").select("node", "label", F.coalesce("into", "group").alias("group"))
         turn += 1
+    groups = groups.checkpoint(eager=True)
     names = groups.groupBy("group").agg(F.min("label").alias("component"))
     return groups.join(names, "group").select("node", "component")
 
