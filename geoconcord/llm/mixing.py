@@ -62,9 +62,9 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     ignored.
     """
     sized = docs.select(F.col(id_column), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-                        hashed_key(seed, F.col(id_column)).alias("key"))
+                        hashed_key(seed, F.col(id_column)).alias("key")).checkpoint()
     plan = source_targets(sized, **targets)
-    placed = running_total(sized, "size", "key", docs.count(), "before", group="source", ties=(id_column, "size"))
+    placed = running_total(sized, "size", "key", sized.count(), "before", group="source", ties=(id_column, "size"))
     rest = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long") - F.col("before")
     same = placed["source"].eqNullSafe(plan["source"])
     return placed.join(plan, same).drop(plan["source"]).withColumn(
