@@ -2,9 +2,10 @@
 
 The items form a BM25 inverted index that fits in memory; every passage of every
 document is a query against it. An item's score is the share of its own BM25
-weight that the passage holds. Block-max WAND finds all items above the
-threshold: bounds per block of items rule out nearly every passage at once, and
-the remaining ones skip through the postings. An item found this way counts as
+weight that the passage holds. The index's terms are pairs of neighbouring words:
+single words are so common that most passages would hold many of every item.
+Block-max WAND finds all items above the threshold: bounds per block of items rule
+out nearly every passage at once, and the remaining ones skip through the postings. An item found this way counts as
 leaked when the document also repeats its question and its answer word by word.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from geoconcord.llm.wordhash import shingle_hashes, word_hashes
 
+TERM_WORDS = 2
 UNIT_WORDS = 48  # items are indexed in units of so many words at most
 PASSAGE_WORDS = 96  # so that one of two overlapping passages holds a whole unit
 BLOCK_UNITS = 16
@@ -39,12 +41,12 @@ def split_answer(text: Column) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Postings of the items' words with each word's greatest weight in every block of units."""
+    """Postings of the items' terms with each term's greatest weight in every block of units."""
 
     items: list[int]
     parts: list[tuple[np.ndarray, np.ndarray]]
     unit_item: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
     postings: list[tuple[list[int], list[float]]]
     block_most: np.ndarray
 
@@ -58,7 +60,8 @@ class ItemIndex:
                 continue
             for at in range(0, len(both), UNIT_WORDS):
                 # The last unit reaches back, so that no unit is a mere stub.
-                units.append(both[max(0, min(at, len(both) - UNIT_WORDS)):at + UNIT_WORDS])
+                unit = both[max(0, min(at, len(both) - UNIT_WORDS)):at + UNIT_WORDS]
+                units.append(shingle_hashes(unit, TERM_WORDS))
                 unit_item.append(len(items))
             items.append(item)
             parts.append((q, a))
@@ -67,25 +70,25 @@ class ItemIndex:
             vocabulary = np.unique(np.concatenate(units))
             unit_of = [np.unique(np.searchsorted(vocabulary, u), return_counts=True) for u in units]
         df = np.zeros(len(vocabulary))
-        for words, _ in unit_of:
-            df[words] += 1
+        for terms, _ in unit_of:
+            df[terms] += 1
         idf = np.log1p((len(units) - df + 0.5) / (df + 0.5))
         mean = np.mean([len(u) for u in units]) if units else 1.0
         postings: list[tuple[list[int], list[float]]] = [([], []) for _ in vocabulary]
         most = np.zeros((len(vocabulary), -(-max(1, len(units)) // BLOCK_UNITS)), np.float32)
-        for u, (words, counts) in enumerate(unit_of):
-            weight = idf[words] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(units[u]) / mean))
+        for u, (terms, counts) in enumerate(unit_of):
+            weight = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(units[u]) / mean))
             weight /= weight.sum()
-            np.maximum.at(most, (words, u // BLOCK_UNITS), weight.astype(np.float32))
-            for w, x in zip(words, weight):
-                postings[w][0].append(u)
-                postings[w][1].append(float(x))
+            np.maximum.at(most, (terms, u // BLOCK_UNITS), weight.astype(np.float32))
+            for t, x in zip(terms, weight):
+                postings[t][0].append(u)
+                postings[t][1].append(float(x))
         return cls(items, parts, np.array(unit_item, int), vocabulary, postings, most)
 
-    def search(self, words: np.ndarray, threshold: float) -> dict[int, float]:
-        """All units whose score for a passage, given by its distinct word numbers, reaches the threshold."""
+    def search(self, terms: np.ndarray, threshold: float) -> dict[int, float]:
+        """All units whose score for a passage, given by its distinct term numbers, reaches the threshold."""
         found = {}
-        cursors = [[self.postings[w][0][0], 0, w, float(self.block_most[w].max())] for w in words]
+        cursors = [[self.postings[t][0][0], 0, t, float(self.block_most[t].max())] for t in terms]
 
         def forward(cursor: list, unit: int) -> None:
             units = self.postings[cursor[2]][0]
@@ -124,8 +127,9 @@ class ItemIndex:
         if not text or not self.items:
             return []
         words = word_hashes(text.encode("utf-8", "replace"), punctuation=False)
-        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        known = np.flatnonzero(self.words[place] == words)
+        terms = shingle_hashes(words, TERM_WORDS)
+        place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = np.flatnonzero(self.terms[place] == terms)
         if not len(known):
             return []
         place = place[known]
