@@ -11,9 +11,10 @@ first radius within which it has a neighbour, so every point is answered
 exactly and only isolated points reach the wide radii.
 
 Connected components contract the graph: in each round every group joins the
-neighbour, or itself, that draws the smallest random number, and links within a
-group go. About half of the groups vanish per round, however long the chains
-are. Rounds are checkpointed to cut lineage; the loop ends when no link is left.
+neighbour, or itself, that drew the smallest random number, and links within a
+group go. Numbers hold for three rounds, in which stars of any size vanish, and
+are then drawn anew, so that long chains shrink by a fixed share too. Rounds are
+checkpointed to cut lineage; the loop ends when no link is left.
 """
 
 from __future__ import annotations
@@ -102,27 +103,29 @@ def nearest_other(points: DataFrame, key: str = "uwi_10", radii=NEAREST_RADII_M)
     return pts.select(key).join(out, key, "left")
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
     """Component label of every node: the smallest ``label`` reachable through ``edges``.
 
     ``nodes`` has ``node`` and ``label`` (comparable; nodes that should never
-    name a component carry a label larger than every real one). ``edges`` has
-    ``src`` and ``dst``. Returns ``node`` and ``component``.
+    name a component carry a label larger than every real one); without it, the
+    ends of the edges are the nodes and label themselves. ``edges`` has ``src``
+    and ``dst``. Returns ``node`` and ``component``.
     """
     ensure_checkpoint_dir(spark)
+    # The round is a column, not a literal, so that all rounds share their compiled code.
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    groups = nodes.select("node", "label", F.col("node").alias("group")).checkpoint(eager=True)
-    turn = 0
+        .where(F.col("src") != F.col("dst")).distinct().withColumn("turn", F.lit(0)).checkpoint(eager=True)
+    if nodes is None:
+        nodes = links.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
+    groups = nodes.select("node", "label", F.col("node").alias("group"))
     while not links.isEmpty():
-        drawn = lambda c: F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("draw"), F.col(c).alias("name"))
-        step = links.groupBy(F.col("src").alias("group")).agg(F.min(drawn("dst")).alias("other")) \
-            .select("group", F.least(drawn("group"), F.col("other"))["name"].alias("into"))
+        drawn = lambda c: F.struct(F.xxhash64(F.floor(F.col("turn") / 3), F.col(c)).alias("draw"), F.col(c).alias("name"))
+        step = links.groupBy(F.col("src").alias("group")).agg(F.min(F.least(drawn("src"), drawn("dst")))["name"].alias("into"))
         ends = [step.select(F.col("group").alias(c), F.col("into").alias(f"{c}_into")) for c in ("src", "dst")]
         links = links.join(ends[0], "src").join(ends[1], "dst").where("src_into != dst_into") \
-            .select(F.col("src_into").alias("src"), F.col("dst_into").alias("dst")).distinct().checkpoint(eager=True)
+            .select(F.col("src_into").alias("src"), F.col("dst_into").alias("dst"), (F.col("turn") + 1).alias("turn")) \
+            .distinct().checkpoint(eager=True)
         groups = groups.join(step, "group", "left").select("node", "label", F.coalesce("into", "group").alias("group"))
-        turn += 1
     groups = groups.checkpoint(eager=True)
     names = groups.groupBy("group").agg(F.min("label").alias("component"))
     return groups.join(names, "group").select("node", "component")
