@@ -192,16 +192,16 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, similar: Callable[[bytes, b
 
     Texts travel once per pair, those of ``a`` once per a few hundred partners,
     and a task holds one text at a time next to the current one. A short list of
-    pairs goes to the texts instead, so that only the texts it names move.
+    pairs goes to the texts instead, so that only the texts it names move. The
+    pairs are read several times and should be checkpointed.
     """
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK_GROUP).alias("shares"))
     part = F.pmod(F.xxhash64("b"), F.col("shares"))
+    few = pairs.count() * 2 <= BROADCAST_ROWS
     wanted = pairs.join(shares, "a").select("a", part.alias("part"), F.lit(1).alias("place"), F.col("b").alias("doc_id")) \
         .unionByName(shares.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("part"),
                                    F.lit(0).alias("place"), F.col("a").alias("doc_id")))
-    wanted = wanted.checkpoint()
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    dealt = docs.select("doc_id", "text").join(wanted, "doc_id").repartition("a", "part") \
+    dealt = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id").repartition("a", "part") \
         .sortWithinPartitions("a", "part", "place")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,16 +240,14 @@ def _pairs_of_short(nodes: DataFrame, similarity: Similarity, block: int = 512)
 
 def _components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every linked document."""
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return connected_components(links.sparkSession, ends.withColumn("label", F.col("node")), edges)
+    return connected_components(links.sparkSession, None, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
 def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
     """The components after further ``links``, worked out on the components that these connect."""
     name = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
     ends = links.join(name("a"), "a").join(name("b"), "b").where("a_in != b_in")
-    joined = _components(ends.select(F.col("a_in").alias("a"), F.col("b_in").alias("b")).distinct())
+    joined = _components(ends.select(F.col("a_in").alias("a"), F.col("b_in").alias("b")))
     return found.join(joined.select(F.col("node").alias("component"), F.col("component").alias("_now")), "component", "left") \
         .select("node", F.coalesce("_now", "component").alias("component")).checkpoint()
 
@@ -331,11 +329,11 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         a, b = (nodes.select(F.col("set_id").alias(s), F.col("doc_id").alias(f"{s}_doc"), F.col("n").alias(f"{s}_n"),
                              F.col("profile").alias(f"{s}_profile")) for s in "ab")
         near = pairs.distinct().join(a, "a").join(b, "b").where(possible(F.col("a_n") + F.col("b_n"), "a_profile", "b_profile"))
-        return similar_pairs(docs, near.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")), similar)
+        return similar_pairs(docs, near.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")).checkpoint(), similar)
 
     entry = Window.partitionBy("key")
     shared = _index(docs, similarity, width).withColumn("low", F.min("set_id").over(entry)) \
-        .withColumn("high", F.max("set_id").over(entry)).where("low < high").select("key", "set_id").distinct().checkpoint()
+        .withColumn("high", F.max("set_id").over(entry)).where("low < high").select("key", "set_id").distinct()
     shared = shared.join(nodes.select("set_id", "doc_id"), "set_id").checkpoint()
     found = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     for turn in range(LEADER_TURNS + 1):

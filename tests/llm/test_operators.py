@@ -121,13 +121,18 @@ def test_block_bounds_miss_no_item():
     vocabulary = _words(rng, 60).split()
     rows = [(i, " ".join(rng.choices(vocabulary, k=rng.randint(8, 30))), "") for i in range(120)]
     index = decontamination.ItemIndex.build(rows, 8)
-    for _ in range(40):
-        words = np.unique(rng.choices(range(len(index.words)), k=25))
+    hits = 0
+    for unit in range(40):
+        own = [t for t, (units, _) in enumerate(index.postings) if unit in units]
+        terms = np.unique(rng.sample(own, len(own) * 5 // 8) + rng.choices(range(len(index.terms)), k=25))
         total = defaultdict(float)
-        for w in words:
-            for unit, weight in zip(*index.postings[w]):
-                total[unit] += weight
-        assert sorted(index.search(words, 0.5)) == sorted(u for u, s in total.items() if s >= 0.5)
+        for t in terms:
+            for other, weight in zip(*index.postings[t]):
+                total[other] += weight
+        expected = sorted(u for u, s in total.items() if s >= 0.5)
+        assert sorted(index.search(terms, 0.5)) == expected
+        hits += len(expected)
+    assert hits >= 20
 
 
 def test_archives_keep_every_payload_once(spark, scratch):
