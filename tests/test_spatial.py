@@ -70,3 +70,16 @@ def test_pads_are_components_of_the_30m_graph(spark):
         for m in members:
             assert got[m] == (min(members), len(members))
     assert got["c011"] == ("c000", 12)
+
+
+def test_components_of_chains_and_stars_take_the_smallest_label(spark):
+    order = list(range(300))
+    random.Random(5).shuffle(order)
+    chain = [f"c{i:03}" for i in order]
+    star = [f"s{i:03}" for i in range(200)]
+    edges = list(zip(chain, chain[1:])) + [(star[-1], s) for s in star] + [("key:1", star[7]), (star[7], "key:1")]
+    labels = [(n, n) for n in [*chain, *star, "alone"]] + [("key:1", "￿")]
+    found = spatial.connected_components(spark, spark.createDataFrame(labels, "node string, label string"),
+                                         spark.createDataFrame(edges, "src string, dst string"))
+    expected = {n: "c000" for n in chain} | {n: "s000" for n in [*star, "key:1"]} | {"alone": "alone"}
+    assert sorted(map(tuple, found.collect())) == sorted(expected.items())
