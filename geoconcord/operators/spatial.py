@@ -14,13 +14,16 @@ Connected components contract the graph: in each round every group joins the
 neighbour, or itself, that drew the smallest random number, and links within a
 group go. Numbers hold for three rounds, in which stars of any size vanish, and
 are then drawn anew, so that long chains shrink by a fixed share too. Rounds are
-checkpointed to cut lineage; the loop ends when no link is left.
+checkpointed to cut lineage. Once only a fixed small number of links is left, a
+single task joins their ends by union-find, which saves the many last rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ from geoconcord.session import ensure_checkpoint_dir
 
 # Search radii for nearest neighbours, metres; the last covers the whole Earth.
 NEAREST_RADII_M = (1_000.0, 20_000.0, 400_000.0, 13_000_000.0)
+# Links that one task may join at the end of a search for connected components.
+LINKS_PER_TASK = 10_000
 _OFFSETS = list(product((-1, 0, 1), repeat=3))
 
 
@@ -103,7 +108,26 @@ def nearest_other(points: DataFrame, key: str = "uwi_10", radii=NEAREST_RADII_M)
     return pts.select(key).join(out, key, "left")
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
+def _joined_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each end of the links with one end that stands for all it is connected to."""
+    into = {}
+
+    def root(x):
+        while into.setdefault(x, x) != x:
+            into[x] = x = into[into[x]]
+        return x
+
+    kind = None
+    for batch in batches:
+        kind = batch.schema.field("src").type
+        for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+            into[root(a)] = root(b)
+    if into:
+        yield pa.RecordBatch.from_arrays([pa.array(list(into), kind), pa.array([root(x) for x in list(into)], kind)], ["group", "into"])
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame | None, edges: DataFrame,
+                         links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Component label of every node: the smallest ``label`` reachable through ``edges``.
 
     ``nodes`` has ``node`` and ``label`` (comparable; nodes that should never
@@ -118,7 +142,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame | None, edges: Da
     if nodes is None:
         nodes = links.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
     groups = nodes.select("node", "label", F.col("node").alias("group"))
-    while not links.isEmpty():
+    while (left := links.count()) > links_per_task:
         drawn = lambda c: F.struct(F.xxhash64(F.floor(F.col("turn") / 3), F.col(c)).alias("draw"), F.col(c).alias("name"))
         step = links.groupBy(F.col("src").alias("group")).agg(F.min(F.least(drawn("src"), drawn("dst")))["name"].alias("into"))
         ends = [step.select(F.col("group").alias(c), F.col("into").alias(f"{c}_into")) for c in ("src", "dst")]
@@ -126,6 +150,10 @@ def connected_components(spark: SparkSession, nodes: DataFrame | None, edges: Da
             .select(F.col("src_into").alias("src"), F.col("dst_into").alias("dst"), (F.col("turn") + 1).alias("turn")) \
             .distinct().checkpoint(eager=True)
         groups = groups.join(step, "group", "left").select("node", "label", F.coalesce("into", "group").alias("group"))
+    if left:
+        kind = links.schema["src"].dataType.simpleString()
+        step = links.select("src", "dst").coalesce(1).mapInArrow(_joined_ends, f"group {kind}, into {kind}")
+        groups = groups.join(step, "group", "left").select("node", "label", F.coalesce("into", "group").alias("group"))
     groups = groups.checkpoint(eager=True)
     names = groups.groupBy("group").agg(F.min("label").alias("component"))
     return groups.join(names, "group").select("node", "component")

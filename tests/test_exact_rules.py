@@ -31,9 +31,10 @@ def test_report_columns_with_spaces_are_renamed_and_may_not_collide(spark):
         feeds.underscore_columns(spaced.withColumn("lease_name", F.lit("x")))
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("links_per_task", [0, 40, 1000])
+def test_a_long_chain_is_one_component(spark, links_per_task):
     ensure_checkpoint_dir(spark)
     order = [(i * 37) % 151 for i in range(151)]
     edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
     nodes = spark.range(151).select(F.col("id").alias("node"), F.col("id").alias("label"))
-    assert {r.component for r in spatial.connected_components(spark, nodes, edges).collect()} == {0}
+    assert {r.component for r in spatial.connected_components(spark, nodes, edges, links_per_task).collect()} == {0}

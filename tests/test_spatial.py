@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from geo_oracle import python_vincenty
 from geoconcord.operators import spatial
 
@@ -72,7 +74,8 @@ def test_pads_are_components_of_the_30m_graph(spark):
     assert got["c011"] == ("c000", 12)
 
 
-def test_components_of_chains_and_stars_take_the_smallest_label(spark):
+@pytest.mark.parametrize("links_per_task", [0, 100, 10_000])
+def test_components_of_chains_and_stars_take_the_smallest_label(spark, links_per_task):
     order = list(range(300))
     random.Random(5).shuffle(order)
     chain = [f"c{i:03}" for i in order]
@@ -80,6 +83,6 @@ def test_components_of_chains_and_stars_take_the_smallest_label(spark):
     edges = list(zip(chain, chain[1:])) + [(star[-1], s) for s in star] + [("key:1", star[7]), (star[7], "key:1")]
     labels = [(n, n) for n in [*chain, *star, "alone"]] + [("key:1", "￿")]
     found = spatial.connected_components(spark, spark.createDataFrame(labels, "node string, label string"),
-                                         spark.createDataFrame(edges, "src string, dst string"))
+                                         spark.createDataFrame(edges, "src string, dst string"), links_per_task)
     expected = {n: "c000" for n in chain} | {n: "s000" for n in [*star, "key:1"]} | {"alone": "alone"}
     assert sorted(map(tuple, found.collect())) == sorted(expected.items())
