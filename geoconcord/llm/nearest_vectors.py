@@ -26,7 +26,7 @@ DIMENSIONS = 8
 LEAF_ROWS = 64
 CELL_ROWS = 4096
 SAMPLE_ROWS = 20_000
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 512
 HITS = "query_id long, vec_id long, score double"
 
 
@@ -98,10 +98,10 @@ def _gaps(points: np.ndarray, boxes: np.ndarray) -> np.ndarray:
 
 
 def _scores(q: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Inner products summed component by component, so that equal vectors get equal scores."""
-    total = np.zeros(x.shape[:-1])
-    for d in range(x.shape[-1]):
-        total += q[:, None, d] * x[..., d]
+    """Inner products of paired rows, summed component by component, so that equal vectors get equal scores."""
+    total = np.zeros(len(x))
+    for d in range(x.shape[1]):
+        total += q[:, d] * x[:, d]
     return total
 
 
@@ -109,7 +109,10 @@ def search_cell(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.nda
                 projection: Projection, k: int, limit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best ``k`` vectors of a cell for each query: query, vector and score.
 
-    ``kth`` is the k-th best score a query has already, or minus infinity.
+    ``kth`` is the k-th best score a query has already, or minus infinity; worse
+    vectors are left out. A leaf is scored for all queries that have come to it
+    by one matrix product. Its rounding depends on a vector's place, so whatever
+    may be among the best, give or take that rounding, is scored again.
     """
     points = projection.candidates(x)
     _, leaves = kd_cells(points, LEAF_ROWS)
@@ -121,24 +124,36 @@ def search_cell(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.nda
     gaps = _gaps(projection.queries(q), boxes)
     order = np.argsort(gaps, axis=1)
     length = np.linalg.norm(q, axis=1)
+    rounding = 1e-12 * length * projection.longest
+    held = [x[rows] for rows in leaves]
     best = np.full((len(q), k), -np.inf)
     best_id = np.full((len(q), k), np.iinfo(np.int64).max)
     active = np.arange(len(q))
     for step in range(len(leaves)):
         leaf = order[active, step]
-        reach = projection.squared_distance(np.maximum(best[active, -1], kth[active]), length[active])
-        go = ~(gaps[active, leaf] >= limit * reach)
-        active, leaf = active[go], leaf[go]
+        least = np.maximum(best[active, -1], kth[active])
+        go = ~(gaps[active, leaf] >= limit * projection.squared_distance(least, length[active]))
+        active, leaf, least = active[go], leaf[go], least[go]
         if not len(active):
             break
-        rows = members[leaf]
-        found_id = ids[rows]
-        score = _scores(q[active], x[rows])
-        score[(rows < 0) | (found_id == query_ids[active, None])] = -np.inf
-        score = np.concatenate([best[active], score], axis=1)
-        found_id = np.concatenate([best_id[active], found_id], axis=1)
+        rough = np.full((len(active), widest), -np.inf)
+        by_leaf = np.argsort(leaf, kind="stable")
+        for at in np.split(by_leaf, np.flatnonzero(np.diff(leaf[by_leaf])) + 1):
+            rough[at, :len(held[leaf[at[0]]])] = q[active[at]] @ held[leaf[at[0]]].T
+        asking, place = np.nonzero((rough >= (least - rounding[active])[:, None]) & (members[leaf] >= 0))
+        rows = members[leaf[asking], place]
+        other = ids[rows] != query_ids[active[asking]]
+        asking, place, rows = asking[other], place[other], rows[other]
+        if not len(rows):
+            continue
+        better, line = np.unique(asking, return_inverse=True)
+        score, found_id = np.full((len(better), widest), -np.inf), np.full((len(better), widest), np.iinfo(np.int64).max)
+        score[line, place], found_id[line, place] = _scores(q[active[asking]], x[rows]), ids[rows]
+        better = active[better]
+        score = np.concatenate([best[better], score], axis=1)
+        found_id = np.concatenate([best_id[better], found_id], axis=1)
         top = np.lexsort((found_id, -score), axis=1)[:, :k]
-        best[active], best_id[active] = np.take_along_axis(score, top, 1), np.take_along_axis(found_id, top, 1)
+        best[better], best_id[better] = np.take_along_axis(score, top, 1), np.take_along_axis(found_id, top, 1)
     row, col = np.nonzero(np.isfinite(best))
     return query_ids[row], best_id[row, col], best[row, col]
 
