@@ -299,38 +299,35 @@ def approx_top_operators(long: DataFrame, k: int = 20) -> DataFrame:
 QUARANTINE_REASONS = ("no_key", "bad_key", "no_point", "bad_range", "bad_text")
 
 
-def validation_rows(occ: DataFrame, env: DataFrame, sp: DataFrame) -> DataFrame:
-    """Every bronze row with its vendor, source key and failed rules (an array, empty when it passes)."""
-    def checks(spec, df: DataFrame, sp_text: bool) -> DataFrame:
-        key = spec.uwi_10()
-        lat, lon = spec.latitude(), spec.longitude()
-        alat = F.when(~F.isnan(lat), F.abs(lat))
-        alon = F.when(~F.isnan(lon), F.abs(lon))
-        bad_text = F.lit(False)
-        if sp_text:
-            for c in ("Latitude", "Longitude"):
-                bad_text = bad_text | (F.col(c).isNotNull() & decimal_text_to_double(c).isNull())
-        rules = [
-            ("no_key", key.isNull()),
-            ("bad_key", key.isNotNull() & ~key.rlike(r"^[0-9]{10}\z")),
-            ("no_point", ~G.valid_coordinates(lon, lat)),
-            ("bad_range", F.coalesce((alat > 90) | (alon > 180), F.lit(False))),
-            ("bad_text", bad_text),
-        ]
-        failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
-        return df.select(F.lit(spec.code).alias("vendor"), spec.source_key().alias("source_key"),
-                         F.coalesce(failed, F.array().cast("array<string>")).alias("reasons"), *df.columns)
-
-    return checks(st.OCC, occ, False), checks(st.ENV, env, False), checks(st.SP, sp, True)
+def validated(bronze: DataFrame, spec: st.VendorSpec) -> DataFrame:
+    """Every bronze row of a vendor with its source key and failed rules (an array, empty when it passes)."""
+    key = spec.uwi_10()
+    lat, lon = spec.latitude(), spec.longitude()
+    alat = F.when(~F.isnan(lat), F.abs(lat))
+    alon = F.when(~F.isnan(lon), F.abs(lon))
+    bad_text = F.lit(False)
+    if spec is st.SP:
+        for c in ("Latitude", "Longitude"):
+            bad_text = bad_text | (F.col(c).isNotNull() & decimal_text_to_double(c).isNull())
+    rules = [
+        ("no_key", key.isNull()),
+        ("bad_key", key.isNotNull() & ~key.rlike(r"^[0-9]{10}\z")),
+        ("no_point", ~G.valid_coordinates(lon, lat)),
+        ("bad_range", F.coalesce((alat > 90) | (alon > 180), F.lit(False))),
+        ("bad_text", bad_text),
+    ]
+    failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+    return bronze.select(F.lit(spec.code).alias("vendor"), spec.source_key().alias("source_key"),
+                         F.coalesce(failed, F.array().cast("array<string>")).alias("reasons"), *bronze.columns)
 
 
 def feed_validation_quarantine(occ: DataFrame, env: DataFrame, sp: DataFrame) -> DataFrame:
     """One row per bronze row and failed rule: vendor, source key, reason."""
-    parts = [df.select("vendor", "source_key", F.explode("reasons").alias("reason"))
-             for df in validation_rows(occ, env, sp)]
+    parts = [validated(df, spec).select("vendor", "source_key", F.explode("reasons").alias("reason"))
+             for df, spec in ((occ, st.OCC), (env, st.ENV), (sp, st.SP))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def passing_rows(checked: DataFrame, columns: list[str]) -> DataFrame:
-    """The bronze rows that failed no rule, with their original columns."""
-    return checked.where(F.size("reasons") == 0).select(*columns)
+def passing_rows(bronze: DataFrame, spec: st.VendorSpec) -> DataFrame:
+    """The bronze rows of a vendor that fail no rule."""
+    return validated(bronze, spec).where(F.size("reasons") == 0).select(*bronze.columns)

@@ -35,7 +35,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from geoconcord.operators import compare, standardize as st
+from geoconcord.operators import compare, quality, standardize as st
 from geoconcord.sources import feeds, landing
 from geoconcord.sources.store import TableStore
 
@@ -93,16 +93,20 @@ def run_id_for(spark: SparkSession, tables_dir: str, region: Region) -> str:
 
 
 class SurfaceJob:
-    """Resumable bronze-silver-gold job writing into ``store``."""
+    """Resumable bronze-silver-gold job writing into ``store``.
+
+    With ``strict``, silver takes only the bronze rows that pass validation.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore,
                  region: Region = Region(), run_id: str | None = None,
-                 load_time: datetime | None = None):
+                 load_time: datetime | None = None, strict: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = store
         self.region = region
-        self.run = run_id or run_id_for(spark, tables_dir, region)
+        self.strict = strict
+        self.run = run_id or run_id_for(spark, tables_dir, region) + ("-strict" if strict else "")
         self.load_time = load_time or self._run_load_time()
 
     # -- run record ----------------------------------------------------------------
@@ -180,6 +184,8 @@ class SurfaceJob:
         if self._done(SILVER, t):
             return
         bronze = self.store.read(BRONZE, BRONZE_TABLES[code])
+        if self.strict:
+            bronze = quality.passing_rows(bronze, st.VENDORS[code])
         self.store.replace(st.standardize(bronze, st.VENDORS[code], self._load_time_col()), SILVER, t, run=self.run)
 
     def gold_long(self) -> None:
