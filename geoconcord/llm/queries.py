@@ -51,11 +51,16 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by rule or by its host's reputation.
 
-    A page's outcome is the label kept under its id: bad if toxic or of low quality.
+    A page's outcome is the label of the document whose text it carries: bad if toxic or of low quality.
     """
     bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    outcomes = _table(spark, tables, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    return url_reputation.judge_urls(_table(spark, tables, "pages"), outcomes, URL_RULES)
+    keys = _table(spark, tables, "documents").select("doc_id", url_reputation.text_key(F.col("text")).alias("text_key"))
+    labelled = _table(spark, tables, "labels").select("doc_id", bad.alias("bad")).join(keys, "doc_id")
+    pages = _table(spark, tables, "pages")
+    texts = pages.select("page_id", html_text.extract_main_text(F.col("html")).alias("text"))
+    # Reputations read the outcomes several times; the pages should be parsed once.
+    outcomes = url_reputation.outcomes_by_text(texts, labelled).checkpoint()
+    return url_reputation.judge_urls(pages, outcomes, URL_RULES)
 
 
 def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Public suffixes of two labels; every other suffix is the last label.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+# What str.split() splits at.
+_SPACE = r"[\x09-\x0d\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -89,6 +91,26 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
                          F.greatest(F.lit(0.0), F.col("_mean") - z * sd).alias("bad_rate_at_least"))
 
 
+def text_key(text: Column) -> Column:
+    """A hash of a text that white space does not change; null for texts without any other character."""
+    bare = F.regexp_replace(F.replace(text, F.lit(" "), F.lit("")), _SPACE, "")
+    return F.when(bare != "", F.md5(bare))
+
+
+def outcomes_by_text(pages: DataFrame, labelled: DataFrame, id_column: str = "page_id", text: str = "text") -> DataFrame:
+    """The id and ``bad`` of every page that carries a labelled text.
+
+    ``pages`` has the main text, ``labelled`` the ``text_key`` and ``bad`` of
+    documents. A page may put a title line before the text; a document that has
+    that line too goes first. A text with several labels is bad if at least half
+    of them say so.
+    """
+    labels = labelled.groupBy("text_key").agg((F.avg(F.col("bad").cast("double")) >= 0.5).alias("bad"))
+    untitled = F.regexp_replace(text, r"^[^\n]*\n\n", "")
+    keys = pages.select(id_column, F.posexplode(F.array(text_key(F.col(text)), text_key(untitled))).alias("_place", "text_key"))
+    return keys.join(labels, "text_key").groupBy(id_column).agg(F.min_by("bad", "_place").alias("bad"))
+
+
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], id_column: str = "page_id",
                url: str = "url", cutoff: float = 0.5) -> DataFrame:
     """Allow or block every page by the longest rule that covers it, else by its host's reputation.

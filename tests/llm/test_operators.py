@@ -10,8 +10,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from geoconcord.llm import (decontamination, html_text, jaccard_join, language_id, mixing, nearest_vectors, repeats,
-                            sharding, url_reputation, warc)
+from geoconcord.llm import (decontamination, html_text, jaccard_join, language_id, mixing, nearest_vectors, queries,
+                            repeats, sharding, url_reputation, warc)
 from geoconcord.llm.wordhash import shingle_set
 
 DOC = "doc_id long, text string, source string, lang string, size int"
@@ -162,6 +162,23 @@ def test_url_parts_rules_and_reputation(spark):
     assert {got[i].verdict for i in range(10, 70)} == {"block"} and {got[i].verdict for i in range(100, 190)} == {"allow"}
 
 
+def test_pages_are_judged_by_the_labels_of_their_own_texts(spark, scratch):
+    rng = random.Random(9)
+    texts = [_words(rng, 40) for _ in range(80)]
+    host = lambda i: "bad" if i < 40 else "good"
+    # Page 79 - i carries text i, so equal numbers belong to different hosts.
+    pages = [(79 - i, f"http://{host(i)}.{host(i)}s.com/{i}", f"<article><h1>{t[:9]}</h1><p>{t[:90]} <p>{t[90:]}</article>")
+             for i, t in enumerate(texts)] + [(90, "http://good.goods.com/", "<p>"), (91, None, None)]
+    documents = [*enumerate(texts), (100, texts[50]), (101, texts[50]), (102, " "), (103, None)]
+    labels = [(i, int(i >= 40), 0) for i, _ in documents[:80]] + [(100, 1, 1), (101, 1, 0), (102, 0, 1), (103, 0, 1)]
+    for name, rows, kind in (("pages", pages, "page_id long, url string, html string"), ("documents", documents, "doc_id long, text string"),
+                             ("labels", labels, "doc_id long, quality int, toxic int")):
+        spark.createDataFrame(rows, kind).write.parquet(f"{scratch}/{name}.parquet")
+    got = queries.page_verdicts(spark, scratch).collect()
+    assert len(got) == len(pages)
+    assert {(r.host, r.verdict) for r in got} == {("bad.bads.com", "block"), ("good.goods.com", "allow"), ("", "allow")}
+
+
 def test_nearest_vectors_reach_recall_and_break_ties_by_id(spark):
     rng = np.random.default_rng(6)
     x = rng.standard_normal((400, 16)).round(2)
