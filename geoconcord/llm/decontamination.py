@@ -6,7 +6,8 @@ weight that the passage holds. The index's terms are pairs of neighbouring words
 single words are so common that most passages would hold many of every item.
 Block-max WAND finds all items above the threshold: bounds per block of items rule
 out nearly every passage at once, and the remaining ones skip through the postings. An item found this way counts as
-leaked when the document also repeats its question and its answer word by word.
+leaked when the document also repeats its question and its answer word by word,
+or repeats the item as a whole and both parts with few words changed.
 """
 
 from __future__ import annotations
@@ -144,8 +145,16 @@ class ItemIndex:
             for unit, score in self.search(np.unique(place[first[p]:last[p]]), threshold).items():
                 item = int(self.unit_item[unit])
                 best[item] = max(score, best.get(item, 0.0))
-        return [(self.items[i], score, q, a) for i, score in sorted(best.items())
-                for q, a in [[_overlap(part, words, width) for part in self.parts[i]]] if min(q, a) >= overlap]
+        found = []
+        for i, score in sorted(best.items()):
+            parts = self.parts[i]
+            kept = [_overlap(part, words, width) for part in parts]
+            # A changed word costs a short part most of its runs, so such parts are measured by single words.
+            if min(kept) < overlap <= _overlap(np.concatenate(parts), words, width):
+                kept = [max(k, _in_order(part, words, overlap)) for k, part in zip(kept, parts)]
+            if min(kept) >= overlap:
+                found.append((self.items[i], score, *kept))
+        return found
 
 
 def _overlap(part: np.ndarray, words: np.ndarray, width: int) -> float:
@@ -157,6 +166,27 @@ def _overlap(part: np.ndarray, words: np.ndarray, width: int) -> float:
     return float(np.isin(own, shingle_hashes(words, width)).mean()) if len(words) >= width else 0.0
 
 
+def _in_order(part: np.ndarray, words: np.ndarray, least: float) -> float:
+    """The greatest share of the part's words that one stretch of the document holds in order; 0 if below ``least``.
+
+    Stretches are twice as long as the part and begin every half of its length.
+    """
+    n, best = len(part), 0
+    places: dict[int, int] = {}
+    for i, word in enumerate(part.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    known = np.concatenate([[0], np.cumsum(np.isin(words, part))])
+    starts = np.arange(0, len(words), max(1, n // 2))
+    for start in starts[known[np.minimum(starts + 2 * n, len(words))] - known[starts] >= least * n].tolist():
+        # Longest common subsequence, one bit per word of the part; a cleared bit is a word found.
+        row = full = (1 << n) - 1
+        for word in words[start:start + 2 * n].tolist():
+            hit = row & places.get(word, 0)
+            row = (row + hit | row - hit) & full
+        best = max(best, n - row.bit_count())
+    return best / n if best >= least * n else 0.0
+
+
 def _indexes(items: DataFrame, min_words: int, items_per_index: int) -> Iterator[ItemIndex]:
     rows = ((r[0], r[1], r[2]) for r in items.select("item_id", "question", "answer").toLocalIterator())
     while block := list(islice(rows, items_per_index)):

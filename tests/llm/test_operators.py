@@ -116,6 +116,18 @@ def test_leaks_are_found_and_clean_documents_kept(spark):
         assert sorted(r.doc_id for r in decontamination.drop_leaked(docs, table, items_per_index=per_index).collect()) == [2, 3, 4, 5, 7]
 
 
+def test_leaks_with_a_changed_word_in_a_short_answer_are_found():
+    rng = random.Random(12)
+    question, answer, other = _words(rng, 40), _words(rng, 7), _words(rng, 200)
+    index = decontamination.ItemIndex.build([(1, question, answer)], 8)
+    leaked = lambda text: [leak[0] for leak in index.leaks(text, 0.5, 0.8, 5)]
+    words = answer.split()
+    for changed in ([*words[:3], "changed", *words[4:]], words[:3] + words[4:], [*words[:3], "added", *words[3:]]):
+        assert leaked(f"{other} {question} {' '.join(changed)} {other}") == [1]
+    assert leaked(f"{other} {question} {other}") == leaked(f"{question} {' '.join(reversed(words))}") == []
+    assert leaked(f"{question} {' zz zz zz '.join(words)}") == []
+
+
 def test_block_bounds_miss_no_item():
     rng = random.Random(3)
     vocabulary = _words(rng, 60).split()
