@@ -50,14 +50,18 @@ class ItemIndex:
     terms: np.ndarray
     postings: list[tuple[list[int], list[float]]]
     block_most: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: items too short to score, and their hashes
 
     @classmethod
     def build(cls, rows: list[tuple[int, str | None, str | None]], min_words: int) -> ItemIndex:
         items, parts, units, unit_item = [], [], [], []
+        short: dict[int, list[tuple[int, int]]] = {}
         for item, question, answer in rows:
             q, a = (word_hashes((t or "").encode("utf-8", "replace"), punctuation=False) for t in (question, answer))
             both = np.concatenate([q, a])
             if len(both) < min_words:
+                if len(both):
+                    short.setdefault(len(both), []).append((item, int(shingle_hashes(both, len(both))[0])))
                 continue
             for at in range(0, len(both), UNIT_WORDS):
                 # The last unit reaches back, so that no unit is a mere stub.
@@ -84,7 +88,8 @@ class ItemIndex:
             for t, x in zip(terms, weight):
                 postings[t][0].append(u)
                 postings[t][1].append(float(x))
-        return cls(items, parts, np.array(unit_item, int), vocabulary, postings, most)
+        whole = {n: (np.array([i for i, _ in found]), np.array([h for _, h in found], np.uint64)) for n, found in short.items()}
+        return cls(items, parts, np.array(unit_item, int), vocabulary, postings, most, whole)
 
     def search(self, terms: np.ndarray, threshold: float) -> dict[int, float]:
         """All units whose score for a passage, given by its distinct term numbers, reaches the threshold."""
@@ -125,9 +130,14 @@ class ItemIndex:
 
     def leaks(self, text: str | None, threshold: float, overlap: float, width: int) -> list[tuple]:
         """The leaked items of one document: number, score, and overlap of question and answer."""
-        if not text or not self.items:
+        if not text or not self.items and not self.short:
             return []
         words = word_hashes(text.encode("utf-8", "replace"), punctuation=False)
+        exact = [(int(item), 1.0, 1.0, 1.0) for n, (items, hashes) in self.short.items() if len(words) >= n
+                 for item in items[np.isin(hashes, shingle_hashes(words, n))]]
+        return exact + self._scored_leaks(words, threshold, overlap, width) if self.items else exact
+
+    def _scored_leaks(self, words: np.ndarray, threshold: float, overlap: float, width: int) -> list[tuple]:
         terms = shingle_hashes(words, TERM_WORDS)
         place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = np.flatnonzero(self.terms[place] == terms)
@@ -199,8 +209,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     """One row per document and leaked item: the id, ``item_id``, ``score`` and both overlaps.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Items of fewer than
-    ``min_words`` words, null ones included, could match by chance and are left
-    out. Null and empty documents hold no item. Each index covers at most
+    ``min_words`` words could be alike by chance, so a document must hold all
+    their words in one run; those without any word are left out. Null and empty
+    documents hold no item. Each index covers at most
     ``items_per_index`` items, which bounds what is sent to the executors; more
     items mean more passes over the documents.
     """

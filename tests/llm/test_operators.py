@@ -128,6 +128,15 @@ def test_leaks_with_a_changed_word_in_a_short_answer_are_found():
     assert leaked(f"{question} {' zz zz zz '.join(words)}") == []
 
 
+def test_short_items_leak_by_their_whole_word_sequence():
+    rows = [(1, "Who wrote it?", "Ann Lee"), (2, "Why?", ""), (3, None, ""), (4, "who wrote", "it")]
+    for more in ([], [(5, "one two three four five six seven", "eight nine")]):
+        index = decontamination.ItemIndex.build(rows + more, 8)
+        leaked = lambda text: sorted(leak[0] for leak in index.leaks(text, 0.5, 0.8, 5))
+        assert leaked("So: who wrote it? Ann Lee!") == [1, 4] and leaked("Who wrote it? Lee Ann") == [4]
+        assert leaked("why") == [2] and leaked("wrote it") == leaked("...") == leaked("") == []
+
+
 def test_block_bounds_miss_no_item():
     rng = random.Random(3)
     vocabulary = _words(rng, 60).split()
