@@ -69,14 +69,16 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 4000,
                        ridge: float = 0.3) -> LanguageModel:
-    """Learn the languages of ``lang`` from about ``max_rows`` rows, as many of each language where there are enough.
+    """Learn the languages of ``lang`` from about ``max_rows`` texts, as many of each language where there are enough.
 
-    Rows are chosen by a hash of their text. Rows without text or language are
-    passed over; without any such row the model knows no language.
+    Texts are chosen by their hash, and equal texts of a language count once.
+    Rows without text or language are passed over; without any such row the
+    model knows no language.
     """
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    distinct = known.select("lang", F.xxhash64("text").alias("key")).distinct()
+    counts = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], *(np.zeros((0, 0), np.float32) for _ in range(3)))
@@ -86,7 +88,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([trigram_features([t])[0].tobytes() for t in texts])
 
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
     rows = chosen.select("lang", packed("text").alias("x")).collect()
     x = np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(-1, BUCKETS)
     y = np.array([languages.index(r["lang"]) for r in rows], int)

@@ -252,6 +252,15 @@ def test_languages_are_told_apart(spark):
     assert np.mean([r.lang == r.f.lang for r in got]) > 0.95 and all(r.f.lang == "und" for r in got[-3:])
 
 
+def test_languages_are_learned_from_distinct_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(t, k) for k, s in (("aa", "abcde"), ("bb", "vwxyz")) for t in [_words(rng, 20, s) for _ in range(400)] for _ in range(10)]
+    sizes, bincount = [], np.bincount
+    monkeypatch.setattr(language_id.np, "bincount", lambda x, **kw: sizes.append(len(x)) or bincount(x, **kw))
+    language_id.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), max_rows=1000)
+    assert sizes == [800]
+
+
 def test_main_text():
     page = """<html><head><title>t</title><style>p{}</style></head><body class="no-sidebar"><header>Site</header>
       <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie notice">We use cookies</div>
