@@ -10,7 +10,6 @@ element between it and the page body.
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 from math import e, log
 
@@ -23,21 +22,23 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
     samp small span strike strong sub sup time tt u var""".split())
 DROPPED = frozenset("""aside audio button canvas datalist dialog footer form frame iframe math menu nav noscript object
     script select style svg template textarea title video""".split())
-# Words in class, id or role that mark an element as something other than the article.
-DROPPED_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+# Names in class, id or role that mark an element as something other than the article.
+DROPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter
     notice notices popup promo promoted promotion related replies search share sharing sidebar social sponsor sponsored
     subscribe widget""".split())
 # An open element of the group is closed when another one of it begins.
 CLOSED_BY_NEXT = {t: g for g in (("p",), ("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for t in g}
-_WORDS = re.compile(r"[a-z0-9]+")
 
 
 class _Page(HTMLParser):
     """Block elements in page order with their counts, and the text blocks between them."""
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[tuple[int, int]] = frozenset()) -> None:
+        """``kept`` has the places of elements that are read whatever their names."""
         super().__init__(convert_charrefs=True)
+        self.kept, self.left_out = kept, (0, 0)
+        self.holders: set[tuple[int, int]] = set()  # places of elements left out by name that hold an article
         self.tag, self.parent, self.chars, self.tags, self.link_chars, self.link_tags = ["html"], [-1], [0], [1], [0], [0]
         self.own = [0]
         self.stack: list[tuple[str, int]] = [("html", 0)]
@@ -59,14 +60,18 @@ class _Page(HTMLParser):
             return True
         if tag in ("html", "body", "main"):
             return False
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORDS.findall(v.lower())}
-        inside = any(t in ("article", "main") for t, _ in self.stack)
-        return bool(words & DROPPED_WORDS) or not inside and (tag == "header" or "header" in words)
+        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
+        inside = {t for t, _ in self.stack} & {"article", "main"}
+        if self.getpos() in self.kept or tag == "article" and "article" not in inside:
+            return False
+        return bool(names & DROPPED_NAMES) or not inside and (tag == "header" or "header" in names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if len(self.skipping) == 1 and self.skipping[0] in CLOSED_BY_NEXT.get(tag, ()):
             self.skipping.clear()
         if self.skipping:
+            if tag == "article" and DROPPED.isdisjoint(self.skipping):
+                self.holders.add(self.left_out)
             if tag not in VOID:
                 self.skipping.append(tag)
             return
@@ -78,6 +83,7 @@ class _Page(HTMLParser):
             if tag not in INLINE:
                 self.end_block()
             self.skipping.append(tag)
+            self.left_out = self.getpos()
             return
         if tag in INLINE:
             self.tags[self.stack[-1][1]] += 1
@@ -163,14 +169,22 @@ def _content_nodes(page: _Page) -> set[int]:
     return chosen
 
 
+def _read(html: str, kept: frozenset[tuple[int, int]] = frozenset()) -> _Page:
+    page = _Page(kept)
+    page.feed(html)
+    HTMLParser.close(page)
+    page.end_block()
+    return page
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its text blocks in page order, joined by blank lines; empty if there is none."""
     if not html:
         return ""
-    page = _Page()
-    page.feed(html)
-    HTMLParser.close(page)
-    page.end_block()
+    page = _read(html)
+    # Articles among comments or teasers stay out, unless the page has no other.
+    while page.holders and "article" not in page.tag:
+        page = _read(html, page.kept | page.holders)
     chosen = _content_nodes(page)
     inside = [False] * len(page.tag)
     for i in range(len(page.tag)):

@@ -273,6 +273,15 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<")] == ["", "", "", "<"]
 
 
+def test_names_of_elements_do_not_cost_the_article():
+    text = "long text " * 30
+    for page in ("<article class='post comments-open'>{}</article>", "<div class='content has-sidebar'><p>{}</div>",
+                 "<article class='promoted'>{}</article>", "<div class='widget'><div id='social'><article>{}</article></div></div>"):
+        assert html_text.main_text(page.format(text)) == text.strip()
+    comments = f"<div id='comments'><article>{text}too</article></div>"
+    assert html_text.main_text(f"<article>{text}</article>{comments}") == text.strip()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOC)
     assert jaccard_join.jaccard_groups(docs).count() == repeats.remove_repeats(docs).count() == 0
