@@ -10,8 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoconcord.llm import (decontamination, html_text, jaccard_join, language_id, mixing, nearest_vectors, repeats,
-                            sharding, url_reputation, warc)
+from geoconcord.llm import (decontamination, fill_in_middle, html_text, jaccard_join, language_id, mixing, nearest_vectors,
+                            pivot_clusters, repeats, sharding, url_reputation, warc)
 from geoconcord.session import work_root
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -103,3 +103,19 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     text = html_text.extract_main_text(F.col("html"))
     return _table(spark, tables, "pages").select("page_id", "url", text.alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def middles_to_fill(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the output and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id"))
+    docs = _table(spark, tables, "documents").select("doc_id", cut.alias("cut"))
+    restored = fill_in_middle.restored_text(F.col("cut.output"), F.col("cut.form"))
+    return docs.select("doc_id", "cut.n", "cut.form", "cut.prefix_chars", "cut.middle_chars",
+                       F.sha2("cut.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings in 40 clusters, with each cluster's inertia and a digest of its centroid."""
+    found = pivot_clusters.cluster_vectors(_table(spark, tables, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
