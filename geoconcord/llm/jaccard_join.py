@@ -9,14 +9,16 @@ count nothing, so they are skipped. Crowded ones are also indexed with each
 shingle left out in turn and then count double. For every band of sizes, the
 number of segments and the crowding limit are those of least expected cost.
 
-Sets that meet in the index are first compared by profile: how many of their
-shingles fall in each of a fixed number of classes. Profiles cannot differ more
-than the sets do, so this rules out most chance encounters without their texts.
-The rest are compared in full. Equal sets are one node of the link graph. At first
-the sets of an index entry are compared with one of them only, and entries whose
-sets have come to lie in one component are done, which settles groups of near
-copies of any size in linear time. Among the sets that are left, every pair whose
-profiles allow it is compared, so no link between components is missed.
+Sets that meet in the index are first compared by profile: for each of two to four
+times as many classes as the set has shingles, whether an odd number of them falls
+in it. Profiles cannot differ in more bits than the sets do in shingles, and hardly
+in fewer, so texts are read for little else than true links. Equal sets are one
+node of the link graph. At first the sets of an index entry are compared with one
+of them only, and entries whose sets have come to lie in one component are done,
+which settles groups of near copies of any size in linear time. Among the sets that
+are left, every pair whose profiles allow it is compared, so no link between
+components is missed. Entries that hold the same sets are worked through once, and
+large ones are cut into blocks, each pair of which is a task's work of its own.
 """
 
 from __future__ import annotations
@@ -38,7 +40,8 @@ from geoconcord.operators.spatial import connected_components
 
 BAND_GROWTH = 1.5
 MEMBERS_PER_TASK_GROUP = 256
-PROFILE_CLASSES = 128
+SMALLEST_PROFILE = 64
+SETS_PER_BLOCK = 4096
 BROADCAST_ROWS = 20_000
 LEADER_TURNS = 2
 _SEGMENT, _BAND = np.uint64(0xD6E8FEB86659FD93), 0xA0761D6478BD642F
@@ -137,13 +140,27 @@ def index_entries(shingles: np.ndarray, similarity: Similarity) -> tuple[np.ndar
 
 
 def profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall in each class, counted up to 255."""
-    classes = (shingles >> np.uint64(40)).astype(np.int64) % PROFILE_CLASSES
-    return np.minimum(np.bincount(classes, minlength=PROFILE_CLASSES), 255).astype(np.uint8).tobytes()
+    """One bit per class: whether an odd number of shingles falls in it."""
+    classes = max(8 * SMALLEST_PROFILE, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % classes, minlength=classes) % 2
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _profile_rows(profiles: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, PROFILE_CLASSES).astype(np.int64)
+def _folded(profiles: np.ndarray, width: int) -> np.ndarray:
+    """Rows of profiles as they would be with fewer classes, ``width`` words of 64 bits."""
+    while profiles.shape[-1] > width:
+        profiles = np.bitwise_xor(*np.split(profiles, 2, axis=-1))
+    return profiles
+
+
+def differences(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many shingles the set of one profile and those of others differ at least."""
+    width = min(one.shape[-1], others.shape[-1])
+    return np.bitwise_count(_folded(one, width) ^ _folded(others, width)).sum(axis=-1, dtype=np.int64)
+
+
+def _words(profiles: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles), np.uint64).reshape(len(profiles), -1)
 
 
 def _as_bytes(text: pa.Scalar) -> bytes:
@@ -158,7 +175,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, width: int) -> DataFra
             rows = []
             for text in batch.column("text"):
                 found = shingle_set(_as_bytes(text), width)
-                short = bool(len(found)) and index_entries(found, similarity)[1] if len(found) < 1000 else False
+                short = bool(len(found)) and index_entries(found, similarity)[1]
                 rows.append((len(found), int(mix(mix(found).sum(keepdims=True)).view(np.int64)[0]), short, profile(found)))
             columns = [list(c) for c in zip(*rows)] or [[]] * 4
             types = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
@@ -228,11 +245,16 @@ def _pairs_of_short(nodes: DataFrame, similarity: Similarity, block: int = 512)
         def compare(batches: Iterator[pa.RecordBatch], part: list = part) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 owner, size = (batch.column(c).to_numpy() for c in ("set_id", "n"))
-                profiles = _profile_rows(batch.column("profile").to_pylist())
-                for a, n, own in part:
-                    differences = np.abs(profiles - _profile_rows([own])).sum(axis=1)
-                    b = owner[similarity.possible(size + n, differences) & (owner != a)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(b), a)), pa.array(b)], ["a", "b"])
+                profiles = batch.column("profile").to_pylist()
+                length = np.array([len(p) for p in profiles])
+                for width in np.unique(length):
+                    rows = np.flatnonzero(length == width)
+                    others = _words([profiles[i] for i in rows])
+                    for a, n, own in part:
+                        apart = np.maximum(differences(_words([own]), others), np.abs(size[rows] - n))
+                        near = similarity.possible(size[rows] + n, apart) & (owner[rows] != a)
+                        b = owner[rows[near]]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(b), a)), pa.array(b)], ["a", "b"])
 
         out = out.unionByName(nodes.select("set_id", "n", "profile").mapInArrow(compare, "a long, b long"))
     return out
@@ -253,52 +275,76 @@ def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _unsettled(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """The index entries whose sets lie in more than one component, with each set's component."""
+    """The index entries whose sets lie in more than one component, with each set's component.
+
+    Of entries that hold the same sets, one is kept; they are told apart by
+    their size and two sums of hashes.
+    """
     entry = Window.partitionBy("key")
-    return shared.join(found, F.col("doc_id") == F.col("node")).select("key", "set_id", "component") \
+    members = F.struct(F.count("*").over(entry).alias("sets"), *(
+        F.sum(F.xxhash64("set_id", F.lit(seed)).cast("decimal(20)")).over(entry).alias(f"sum_{seed}") for seed in (1, 2)))
+    open_ = shared.join(found, F.col("doc_id") == F.col("node")).select("key", "set_id", "component") \
         .withColumn("low", F.min("component").over(entry)).withColumn("high", F.max("component").over(entry)) \
-        .where("low < high").drop("low", "high")
+        .withColumn("members", members).where("low < high")
+    # Entries with the same sets give each of these the same keys, so all keep the same one.
+    return open_.groupBy("members", "set_id").agg(F.min("key").alias("key"), F.first("component").alias("component"),
+                                                  F.first("members.sets").alias("sets"))
 
 
 def _possible_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """``a`` and ``b``: sets of one index entry in different components whose profiles allow a link.
 
-    Each entry's sets are ordered by size and compared with the next larger ones
-    in blocks, so that only pairs that pass leave the task.
+    An entry's sets are dealt to blocks, and a task gets two blocks at a time.
+    There the sets are ordered by size and compared with the next larger ones,
+    so that only pairs that pass leave the task.
     """
-    def compare(held: list[tuple]) -> Iterator[tuple[int, int]]:
+    def compare(held: list[tuple], within: bool) -> Iterator[tuple[int, int]]:
         held.sort()
-        size, component, owner = (np.array(c) for c in list(zip(*held))[:3])
-        profiles = _profile_rows([h[3] for h in held]).astype(np.int16)
+        size, component, owner, block = (np.array(c) for c in list(zip(*held))[:4])
         ends = np.searchsorted(size, size * 100 // similarity.percent, side="right")
-        for i, end in enumerate(ends[:-1]):
-            other = i + 1 + np.flatnonzero(component[i + 1:end] != component[i])
-            if len(other):
-                differences = np.abs(profiles[other] - profiles[i]).sum(axis=1, dtype=np.int64)
-                for j in other[similarity.possible(size[other] + size[i], differences)]:
-                    yield min(owner[i], owner[j]), max(owner[i], owner[j])
+        # Profiles grow with the sets, so those of one length are neighbours.
+        length = np.array([len(h[4]) for h in held])
+        bounds = [0, *(np.flatnonzero(np.diff(length)) + 1), len(held)]
+        runs = [(low, high, _words([h[4] for h in held[low:high]])) for low, high in zip(bounds, bounds[1:])]
+        for start, stop, rows in runs:
+            for low, high, others in runs:
+                if low < start or low >= ends[stop - 1]:
+                    continue
+                others = _folded(others, rows.shape[1])
+                for i in range(start, stop):
+                    first, last = max(low, i + 1), min(high, ends[i])
+                    other = first + np.flatnonzero((component[first:last] != component[i]) & (within | (block[first:last] != block[i])))
+                    near = similarity.possible(size[other] + size[i], differences(rows[i - start], others[other - low]))
+                    for j in other[near]:
+                        yield min(owner[i], owner[j]), max(owner[i], owner[j])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
+        cell, held = None, []
         seen: set[tuple[int, int]] = set()
 
         def flush() -> set[tuple[int, int]]:
-            new = set(compare(held)) - seen if len(held) > 1 else set()
+            new = set(compare(held, cell[1] == cell[2])) - seen if len(held) > 1 else set()
             seen.update(new)
             return new
 
         for batch in batches:
             found = []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "n", "component", "set_id", "profile"))):
-                if row[0] != key:
+            for *at, n, component, owner, block, own in zip(*(batch.column(c).to_pylist() for c in (
+                    "key", "one", "two", "n", "component", "set_id", "block", "profile"))):
+                if at != cell:
                     found += flush()
-                    key, held = row[0], []
-                held.append(row[1:])
+                    cell, held = at, []
+                held.append((n, component, owner, block, own))
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
         last = list(flush())
         yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in last], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return entries.repartition("key").sortWithinPartitions("key").mapInArrow(pairs, "a long, b long")
+    blocks = F.ceil(F.col("sets") / SETS_PER_BLOCK)
+    dealt = entries.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks)) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
+        .withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
+    return dealt.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two") \
+        .mapInArrow(pairs, "a long, b long")
 
 
 def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5,
@@ -308,8 +354,11 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     Sets hold the distinct runs of ``width`` words; a shorter text is one run.
     Documents link when 100 * intersection >= ``percent`` * union. Null, empty
     and blank texts have no shingles and link with nothing. Ids should be unique
-    and not null.
+    and not null. ``percent`` must be above 50: at 50 and below, similar sets need
+    not share any segment.
     """
+    if not 50 < percent <= 100:
+        raise ValueError(f"the index serves similarities above 50 %, not {percent} %")
     similarity = Similarity(percent)
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
     sets = shingle_sets(docs, similarity, width).checkpoint()
@@ -322,13 +371,16 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     @F.pandas_udf("boolean")
     def possible(sizes: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(similarity.possible(sizes.to_numpy(), np.abs(_profile_rows(a) - _profile_rows(b)).sum(axis=1)))
+        apart = [differences(_words([x]), _words([y]))[0] for x, y in zip(a, b)]
+        return pd.Series(similarity.possible(sizes.to_numpy(), np.array(apart, np.int64)))
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Links among pairs of sets, by their documents; pairs whose profiles differ too much are not compared."""
         a, b = (nodes.select(F.col("set_id").alias(s), F.col("doc_id").alias(f"{s}_doc"), F.col("n").alias(f"{s}_n"),
                              F.col("profile").alias(f"{s}_profile")) for s in "ab")
-        near = pairs.distinct().join(a, "a").join(b, "b").where(possible(F.col("a_n") + F.col("b_n"), "a_profile", "b_profile"))
+        near = pairs.distinct().join(a, "a").join(b, "b") \
+            .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) \
+            .where(possible(F.col("a_n") + F.col("b_n"), "a_profile", "b_profile"))
         return similar_pairs(docs, near.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")).checkpoint(), similar)
 
     entry = Window.partitionBy("key")
