@@ -9,15 +9,16 @@ count nothing, so they are skipped. Crowded ones are also indexed with each
 shingle left out in turn and then count double. For every band of sizes, the
 number of segments and the crowding limit are those of least expected cost.
 
-Sets that meet in the index are first compared by profile: for each of two to four
+Sets that meet in the index are first compared by profile: for each of four to eight
 times as many classes as the set has shingles, whether an odd number of them falls
 in it. Profiles cannot differ in more bits than the sets do in shingles, and hardly
 in fewer, so texts are read for little else than true links. Equal sets are one
 node of the link graph. At first the sets of an index entry are compared with one
-of them only, and entries whose sets have come to lie in one component are done,
-which settles groups of near copies of any size in linear time. Among the sets that
-are left, every pair whose profiles allow it is compared, so no link between
-components is missed. Entries that hold the same sets are worked through once, and
+of them only, then twice each with the most similar one of another component.
+Entries whose sets have come to lie in one component are done, so that groups of
+near copies give links in proportion to their size. Among the sets that are left,
+every pair whose profiles allow it is compared, so no link between components is
+missed. Entries that hold the same sets are worked through once, and
 large ones are cut into blocks, each pair of which is a task's work of its own.
 """
 
@@ -40,10 +41,10 @@ from geoconcord.operators.spatial import connected_components
 
 BAND_GROWTH = 1.5
 MEMBERS_PER_TASK_GROUP = 256
-SMALLEST_PROFILE = 64
+SMALLEST_PROFILE = 128
 SETS_PER_BLOCK = 4096
 BROADCAST_ROWS = 20_000
-LEADER_TURNS = 2
+NEAREST_TURNS = 2
 _SEGMENT, _BAND = np.uint64(0xD6E8FEB86659FD93), 0xA0761D6478BD642F
 
 
@@ -141,7 +142,7 @@ def index_entries(shingles: np.ndarray, similarity: Similarity) -> tuple[np.ndar
 
 def profile(shingles: np.ndarray) -> bytes:
     """One bit per class: whether an odd number of shingles falls in it."""
-    classes = max(8 * SMALLEST_PROFILE, 1 << (2 * len(shingles) - 1).bit_length())
+    classes = max(8 * SMALLEST_PROFILE, 1 << (4 * len(shingles) - 1).bit_length())
     odd = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % classes, minlength=classes) % 2
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -291,9 +292,11 @@ def _unsettled(shared: DataFrame, found: DataFrame) -> DataFrame:
                                                   F.first("members.sets").alias("sets"))
 
 
-def _possible_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
+def _possible_pairs(entries: DataFrame, similarity: Similarity, nearest: bool) -> DataFrame:
     """``a`` and ``b``: sets of one index entry in different components whose profiles allow a link.
 
+    With ``nearest``, each set is paired only with the one whose profile differs least.
+
     An entry's sets are dealt to blocks, and a task gets two blocks at a time.
     There the sets are ordered by size and compared with the next larger ones,
     so that only pairs that pass leave the task.
@@ -306,6 +309,7 @@ def _possible_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
         length = np.array([len(h[4]) for h in held])
         bounds = [0, *(np.flatnonzero(np.diff(length)) + 1), len(held)]
         runs = [(low, high, _words([h[4] for h in held[low:high]])) for low, high in zip(bounds, bounds[1:])]
+        least, partner = np.full(len(held), np.iinfo(np.int64).max), np.full(len(held), -1)
         for start, stop, rows in runs:
             for low, high, others in runs:
                 if low < start or low >= ends[stop - 1]:
@@ -314,9 +318,18 @@ def _possible_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
                 for i in range(start, stop):
                     first, last = max(low, i + 1), min(high, ends[i])
                     other = first + np.flatnonzero((component[first:last] != component[i]) & (within | (block[first:last] != block[i])))
-                    near = similarity.possible(size[other] + size[i], differences(rows[i - start], others[other - low]))
-                    for j in other[near]:
-                        yield min(owner[i], owner[j]), max(owner[i], owner[j])
+                    apart = differences(rows[i - start], others[other - low])
+                    near = similarity.possible(size[other] + size[i], apart)
+                    other, apart = other[near], apart[near]
+                    if not nearest:
+                        yield from ((min(owner[i], owner[j]), max(owner[i], owner[j])) for j in other)
+                    elif len(other):
+                        closer = apart < least[other]
+                        least[other[closer]], partner[other[closer]] = apart[closer], i
+                        if apart.min() < least[i]:
+                            least[i], partner[i] = apart.min(), other[apart.argmin()]
+        for i in np.flatnonzero(partner >= 0):
+            yield min(owner[i], owner[partner[i]]), max(owner[i], owner[partner[i]])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, held = None, []
@@ -388,15 +401,16 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         .withColumn("high", F.max("set_id").over(entry)).where("low < high").select("key", "set_id").distinct()
     shared = shared.join(nodes.select("set_id", "doc_id"), "set_id").checkpoint()
     found = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    for turn in range(LEADER_TURNS + 1):
+    for turn in range(NEAREST_TURNS + 2):
         unsettled = _unsettled(shared, found).checkpoint()
-        if turn < LEADER_TURNS:
-            leader = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "component")).over(entry)
+        if turn == 0:
+            leader = F.min(F.struct(F.xxhash64("set_id"), "set_id", "component")).over(entry)
             pairs = unsettled.withColumn("leader", leader).where("component != leader.component") \
-                .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b"))
-            pairs = pairs if turn else pairs.unionByName(_pairs_of_short(nodes, similarity))
+                .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")) \
+                .unionByName(_pairs_of_short(nodes, similarity))
         else:
-            pairs = _possible_pairs(unsettled.join(nodes.select("set_id", "n", "profile"), "set_id"), similarity)
+            pairs = _possible_pairs(unsettled.join(nodes.select("set_id", "n", "profile"), "set_id"), similarity,
+                                    nearest=turn <= NEAREST_TURNS)
         more = compared(pairs).checkpoint()
         if not more.isEmpty():
             found = _joined(found, more)

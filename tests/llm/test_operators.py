@@ -80,6 +80,30 @@ def test_similar_sets_meet_in_the_index():
             assert short_a or short_b or np.intersect1d(x, y).size
 
 
+def test_profiles_never_rule_out_a_similar_set():
+    rng, similarity = np.random.default_rng(3), jaccard_join.Similarity(80)
+    for size in [1, 2, 9, 127, 128, 129, 600, 5000] * 25:
+        a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        gone, new = rng.integers(0, len(a) // 4 + 1, 2)
+        b = np.unique(np.concatenate([a[gone:], rng.integers(0, 1 << 63, new).astype(np.uint64)]))
+        one, other = (np.frombuffer(jaccard_join.profile(x), np.uint64) for x in (a, b))
+        least, true = int(jaccard_join.differences(one, other)), len(np.setxor1d(a, b))
+        assert 0.8 * true - 4 <= least <= true
+        assert similarity.possible(len(a) + len(b), least) or not similarity.holds(a, b)
+
+
+def test_large_index_entries_are_compared_in_blocks(docs, texts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 2)
+    monkeypatch.setattr(jaccard_join, "NEAREST_TURNS", 0)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.jaccard_groups(docs, width=4, percent=85).collect()}
+    assert [got[i] for i in range(len(texts))] == _groups(texts, 4, 85)
+
+
+def test_percentages_that_the_index_cannot_serve_are_refused(docs):
+    with pytest.raises(ValueError):
+        jaccard_join.jaccard_groups(docs, percent=50)
+
+
 @pytest.mark.parametrize("length", [40, 60])
 def test_repeats_equal_brute_force(docs, texts, length):
     raw = [(t or "").encode() for t in texts]
