@@ -2,9 +2,10 @@
 
 Deduplication keeps, per ``id``, the rows with the latest ``app_row_changed``
 (null counts as oldest). Identical rows count once; an id whose latest rows
-still differ goes to quarantine. It is done with aggregations (partially
-combined map-side) and joins on ``id`` rather than a window over ``id``, so
-an id holding a large share of the rows is never sorted inside one task.
+still differ goes to quarantine. One aggregation per ``id``, combined before the
+shuffle, finds the latest row and whether others equal it, so the records are
+read once and an id holding a large share of them is never sorted in one task.
+Only conflicting ids are looked up a second time.
 """
 
 from __future__ import annotations
@@ -100,13 +101,16 @@ def latest_rows(cleaned: DataFrame, key: str = "id", order: str = "app_row_chang
     """(kept, quarantine): one latest row per key, and the distinct latest rows of conflicting keys."""
     cols = cleaned.columns
     hashed = cleaned.select(*cols, *_row_hashes(cleaned, cols))
-    latest = hashed.groupBy(key).agg(F.max(order).alias("_latest"))
-    cand = hashed.join(latest, key, "inner").where(F.col(order).eqNullSafe(F.col("_latest"))).drop("_latest")
-    agreement = cand.groupBy(key).agg(
-        ((F.min("_h1") == F.max("_h1")) & (F.min("_h2") == F.max("_h2"))).alias("_same"))
-    kept = cand.join(agreement.where("_same"), key, "left_semi").dropDuplicates([key]).select(*cols)
-    quarantine = cand.join(agreement.where(~F.col("_same")), key, "left_semi").dropDuplicates(["_h1", "_h2", key]) \
-        .select(*cols)
+    # Of the latest rows, that with the greatest hashes and the least; complements turn the order round.
+    at = F.col(order).alias("at")
+    most = F.max(F.struct(at, "_h1", "_h2", F.struct(*cols).alias("row"))).alias("most")
+    least = F.max(F.struct(at, F.bitwise_not("_h1").alias("h1"), F.bitwise_not("_h2").alias("h2"))).alias("least")
+    agree = (F.col("most._h1") == F.bitwise_not("least.h1")) & (F.col("most._h2") == F.bitwise_not("least.h2"))
+    kept = hashed.groupBy(key).agg(most, least).where(agree).select("most.row.*")
+    narrow = F.max(F.struct(at, "_h1", "_h2")).alias("most")
+    conflicts = hashed.groupBy(key).agg(narrow, least).where(~agree).select(key, F.col("most.at").alias("_latest"))
+    quarantine = hashed.join(conflicts, key).where(F.col(order).eqNullSafe(F.col("_latest"))) \
+        .dropDuplicates(["_h1", "_h2", key]).select(*cols)
     return kept, quarantine
 
 

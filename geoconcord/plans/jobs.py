@@ -19,7 +19,7 @@ from geoconcord.plans import layers, well_ingest
 from geoconcord.plans.layers import BRONZE, BRONZE_TABLES, GOLD, LONG_TABLE, SurfaceJob
 from geoconcord.session import ensure_checkpoint_dir, work_root
 from geoconcord.functions.text import normalize_text
-from geoconcord.sources import feeds
+from geoconcord.sources import feeds, replies
 from geoconcord.sources.store import TableStore
 
 SERVING = "serving"
@@ -64,6 +64,20 @@ def occ_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.store.read(BRONZE, BRONZE_TABLES["OCC"])
 
 
+def occ_page_files_ingest(spark: SparkSession, folder: str, listing: DataFrame,
+                          store: TableStore | None = None) -> DataFrame:
+    """The agency's bronze table from a folder of saved service replies and the list of them.
+
+    Counties with an error reply are dropped and logged. A listed reply that is
+    missing or unreadable fails the job, and the table in ``store`` stays as it was.
+    """
+    store = store or _store(spark)
+    raw = replies.read_replies(spark, folder, listing)
+    layers.log_dropped_counties(raw)
+    store.replace(feeds.occ_bronze(raw), BRONZE, BRONZE_TABLES["OCC"])
+    return store.read(BRONZE, BRONZE_TABLES["OCC"])
+
+
 def env_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor records landed as per-county CSV and loaded into bronze, every record kept."""
     job = SurfaceJob(spark, tables_dir, _store(spark))
@@ -275,7 +289,13 @@ def feed_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
 
 def nested_well_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten, clean, key and upsert the nested well records into an emptied well table."""
-    return well_ingest.ingest_wells(spark, tables_dir, _store(spark)).table
+    records = feeds.read_table(spark, tables_dir, feeds.WELL_RECORDS_TABLE)
+    return well_ingest.ingest_wells(records, _store(spark)).table
+
+
+def well_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The same ingest from a folder of JSON exports, one record per line."""
+    return well_ingest.ingest_wells(feeds.read_well_json(spark, folder), _store(spark)).table
 
 
 def well_point_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +305,7 @@ def well_point_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def well_point_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the stored well table with an added point column."""
     store = _store(spark)
-    well_ingest.ingest_wells(spark, tables_dir, store)
+    well_ingest.ingest_wells(feeds.read_table(spark, tables_dir, feeds.WELL_RECORDS_TABLE), store)
     return well_ingest.backfill_points(store)
 
 

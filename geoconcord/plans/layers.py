@@ -92,6 +92,13 @@ def run_id_for(spark: SparkSession, tables_dir: str, region: Region) -> str:
     return hashlib.sha256(payload.encode()).hexdigest()[:16]
 
 
+def log_dropped_counties(raw: DataFrame, counties: tuple[str, ...] | None = None) -> None:
+    """Warn of the counties whose rows an error reply keeps out of the bronze table."""
+    dropped = [r["county"] for r in feeds.occ_dropped_counties(raw, counties).collect()]
+    if dropped:
+        log.warning("counties dropped for error replies: %s", ", ".join(sorted(dropped)))
+
+
 class SurfaceJob:
     """Resumable bronze-silver-gold job writing into ``store``.
 
@@ -155,9 +162,7 @@ class SurfaceJob:
         if self._done(BRONZE, t):
             return
         raw = feeds.read_table(self.spark, self.tables_dir, feeds.OCC_TABLE)
-        dropped = [r["county"] for r in feeds.occ_dropped_counties(raw, self.region.occ_counties).collect()]
-        if dropped:
-            log.warning("counties dropped for error replies: %s", ", ".join(sorted(dropped)))
+        log_dropped_counties(raw, self.region.occ_counties)
         folder = self._landing_folder("OCC", feeds.occ_bronze(raw, self.region.occ_counties), "county")
         df = landing.load_folder(self.spark, folder, OCC_BRONZE_SCHEMA)
         self.store.replace(df, BRONZE, t, run=self.run, files=[folder])

@@ -41,10 +41,10 @@ def clean_well_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return W.latest_rows(W.cleaned_records(raw))
 
 
-def ingest_wells(spark: SparkSession, tables_dir: str, store: TableStore, run: str | None = None) -> IngestResult:
-    """Run the nested-record ingest into ``store`` and return the stored table and counts."""
-    kept, quarantine = clean_well_rows(spark, tables_dir)
-    ensure_checkpoint_dir(spark)
+def ingest_wells(records: DataFrame, store: TableStore, run: str | None = None) -> IngestResult:
+    """Run the ingest of nested ``records`` into ``store`` and return the stored table and counts."""
+    kept, quarantine = W.latest_rows(W.cleaned_records(records))
+    ensure_checkpoint_dir(records.sparkSession)
     kept = kept.checkpoint(eager=True)
     up.empty_table(store, WELLS_LAYER, WELL_TABLE, kept, run=run)
     counts = up.upsert(store, WELLS_LAYER, WELL_TABLE, kept, run=run)

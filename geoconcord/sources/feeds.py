@@ -30,6 +30,22 @@ ENV_TABLE = "env_wells"
 SP_TABLE = "sp_report"
 WELL_RECORDS_TABLE = "well_records"
 
+# A nested well record, as exported by a project repository.
+WELL_RECORD = """
+    repo_id string,
+    uwi struct<uwi string, wsn bigint, label string, sortname string>,
+    bhloc struct<lat double, lon double>,
+    locat struct<congress string, lat double, lon double, x double, y double>,
+    well struct<adddate string, chgdate string, county string, elev_fid bigint, elev_zid bigint, fieldname string,
+        fmattd string, histoper string, label string, leasename string, leasenumber string, operator string,
+        prodfm string, remarks string, shortname string, state string, symcode string, symbol bigint, wellname string>,
+    zdata struct<last_act_date string, aband_date string, comp_date string, permit_date string, report_date string,
+        rig_date string, spud_date string, wrs_date string, active_datum_value double, cumgas double, cumoil double,
+        cumwtr double, elev_df double, elev_gr double, elev_kb double, elev_seis double, td double, whipstock double,
+        wtrdepth double>,
+    zflddef struct<active_datum string>
+"""
+
 # Attributes of one feature in the state agency's service, as parsed from JSON.
 OCC_ATTRIBUTES = StructType([
     StructField("objectid", LongType()),
@@ -67,6 +83,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_well_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested well records from every JSON file below ``folder``, one object per line.
+
+    The schema is fixed, so a field that no file has is still a column, null and
+    typed. "NaN" as a number's text is NaN. A line that is no record, or has
+    a value of the wrong type, fails the read instead of turning into nulls.
+    """
+    return spark.read.schema(WELL_RECORD).option("mode", "FAILFAST").option("recursiveFileLookup", "true") \
+        .option("allowNonNumericNumbers", "true").option("lineSep", "\n").json(folder)
+
+
 def _region_values(values: str | Iterable[str] | None) -> list[str] | None:
     if values is None:
         return None
