@@ -113,11 +113,16 @@ VINCENTY_MAX_ITERATIONS = 200
 
 
 def vincenty_arrays(lon1, lat1, lon2, lat2) -> np.ndarray:
-    """Vincenty's inverse distance in metres for arrays of degrees (WGS84).
+    """Vincenty's inverse distance in metres for arrays of degrees (WGS84), as :func:`vincenty_inverse` gives it."""
+    return vincenty_inverse(lon1, lat1, lon2, lat2)[0]
+
+
+def vincenty_inverse(lon1, lat1, lon2, lat2) -> tuple[np.ndarray, np.ndarray]:
+    """Distance in metres and azimuth at the first point, in radians from north to east (WGS84, arrays of degrees).
 
     Each element iterates until its longitude on the auxiliary sphere changes
     by at most 1e-12 rad; elements that never converge (nearly antipodal) get
-    the spherical distance. NaN in any coordinate gives NaN.
+    the spherical distance and azimuth. NaN in any coordinate gives NaN.
     """
     lon1, lat1, lon2, lat2 = (np.asarray(x, dtype=float) for x in (lon1, lat1, lon2, lat2))
     a = WGS84_A
@@ -166,9 +171,44 @@ def vincenty_arrays(lon1, lat1, lon2, lat2) -> np.ndarray:
         p1, p2 = np.radians(lat1), np.radians(lat2)
         h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
         sphere = 2.0 * MEAN_RADIUS * np.arcsin(np.sqrt(np.clip(h, 0.0, 1.0)))
+        lam = np.where(done, lam, big_l)
+        azimuth = np.arctan2(cu2 * np.sin(lam), cu1 * su2 - su1 * cu2 * np.cos(lam))
     out[ok & done] = ellipsoidal[ok & done]
     out[ok & ~done] = sphere[ok & ~done]
-    return out
+    return out, azimuth
+
+
+def vincenty_direct(lon, lat, azimuth, distance) -> tuple[np.ndarray, np.ndarray]:
+    """Longitude and latitude in degrees after ``distance`` metres from a point on, towards ``azimuth`` in radians (WGS84)."""
+    a, f = WGS84_A, 1.0 / WGS84_INV_F
+    b = a * (1.0 - f)
+    sin_1, cos_1 = np.sin(azimuth), np.cos(azimuth)
+    tan_u = (1.0 - f) * np.tan(np.radians(lat))
+    cos_u = 1.0 / np.sqrt(1.0 + tan_u * tan_u)
+    sin_u = tan_u * cos_u
+    from_equator = np.arctan2(tan_u, cos_1)
+    sin_a = cos_u * sin_1
+    cos2a = 1.0 - sin_a * sin_a
+    u_sq = cos2a * (a * a - b * b) / (b * b)
+    big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
+    big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
+    sigma = distance / (b * big_a)
+    # Each pass shrinks the error by a factor of about the flattening.
+    for _ in range(8):
+        mid = np.cos(2.0 * from_equator + sigma)
+        sin_s, cos_s = np.sin(sigma), np.cos(sigma)
+        sigma = distance / (b * big_a) + big_b * sin_s * (mid + big_b / 4.0 * (
+            cos_s * (-1.0 + 2.0 * mid * mid)
+            - big_b / 6.0 * mid * (-3.0 + 4.0 * sin_s * sin_s) * (-3.0 + 4.0 * mid * mid)))
+    mid = np.cos(2.0 * from_equator + sigma)
+    sin_s, cos_s = np.sin(sigma), np.cos(sigma)
+    lat_2 = np.arctan2(sin_u * cos_s + cos_u * sin_s * cos_1,
+                       (1.0 - f) * np.hypot(sin_a, sin_u * sin_s - cos_u * cos_s * cos_1))
+    lam = np.arctan2(sin_s * sin_1, cos_u * cos_s - sin_u * sin_s * cos_1)
+    c = f / 16.0 * cos2a * (4.0 + f * (4.0 - 3.0 * cos2a))
+    big_l = lam - (1.0 - c) * f * sin_a * (sigma + c * sin_s * (mid + c * cos_s * (-1.0 + 2.0 * mid * mid)))
+    lon_2 = np.asarray(lon, float) + np.degrees(big_l)
+    return (lon_2 + 180.0) % 360.0 - 180.0, np.degrees(lat_2)
 
 
 @F.pandas_udf(DoubleType())

@@ -42,18 +42,18 @@ def choice_order() -> Column:
     )
 
 
-def vendor_choices(long: DataFrame, vendors=GOLD_VENDORS, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per ``uwi_10`` (null keys form one group) and vendor, the chosen row with a point.
+def vendor_choices(long: DataFrame, vendors=GOLD_VENDORS, carry: tuple[str, ...] = (), per: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``uwi_10`` (null keys form one group), value of the ``per`` columns and vendor, the chosen row with a point.
 
-    Returns ``uwi_10`` and one struct column per vendor holding ``geom`` and the
+    Returns the ``per`` columns, ``uwi_10`` and one struct column per vendor holding ``geom`` and the
     ``carry`` columns of the chosen row (null when the vendor has no point).
     """
     pts = long.where(F.col("geom").isNotNull())
     payload = F.struct(F.col("geom").alias("geom"), *[F.col(c).alias(c) for c in carry])
     ranked = F.struct(choice_order().alias("o"), payload.alias("p"))
     aggs = [F.min(F.when(F.col("vendor") == v, ranked)).alias(f"c_{v}") for v in vendors]
-    out = pts.groupBy("uwi_10").agg(*aggs)
-    return out.select("uwi_10", *[F.col(f"c_{v}.p").alias(v) for v in vendors])
+    out = pts.groupBy(*per, "uwi_10").agg(*aggs)
+    return out.select(*per, "uwi_10", *[F.col(f"c_{v}.p").alias(v) for v in vendors])
 
 
 def vendor_pivot(long: DataFrame, vendors=GOLD_VENDORS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Proximity joins, nearest neighbours and connected components over well points.
+"""Proximity joins and connected components over well points.
 
 Candidate pairs come from an exact grid in Earth-centred (x, y, z) metres:
 each point falls in a cube of edge ``r``. The straight-line chord between two
@@ -6,10 +6,6 @@ surface points never exceeds their ellipsoidal distance, so every pair within
 ``r`` lies in the same or a neighbouring cube (27 cubes), at any latitude and
 across the antimeridian. Only candidate pairs get the exact distance.
 
-Nearest neighbours search rings of growing radius; a point is settled at the
-first radius within which it has a neighbour, so every point is answered
-exactly and only isolated points reach the wide radii.
-
 Connected components contract the graph: in each round every group joins the
 neighbour, or itself, that drew the smallest random number, and links within a
 group go. Numbers hold for three rounds, in which stars of any size vanish, and
@@ -28,10 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconcord.functions import geodesy as G
+from geoconcord.operators.neighbours import nearest_neighbours
 from geoconcord.session import ensure_checkpoint_dir
 
-# Search radii for nearest neighbours, metres; the last covers the whole Earth.
-NEAREST_RADII_M = (1_000.0, 20_000.0, 400_000.0, 13_000_000.0)
 # Links that one task may join at the end of a search for connected components.
 LINKS_PER_TASK = 10_000
 _OFFSETS = list(product((-1, 0, 1), repeat=3))
@@ -62,12 +57,11 @@ def neighbour_cells(df: DataFrame, cell: str = "_cell", name: str = "_probe") ->
 
 
 def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, on: list[str] | None = None,
-                 lon: str = "lon", lat: str = "lat", filter_distance: bool = True) -> DataFrame:
+                 lon: str = "lon", lat: str = "lat") -> DataFrame:
     """All (left, right) point pairs within ``radius_m`` on the ellipsoid, with ``distance_m``.
 
     Column names of ``left`` get prefix ``a_`` and of ``right`` prefix ``b_``;
-    ``on`` lists extra columns that must be equal (joined as well). With
-    ``filter_distance`` false, every pair of neighbouring cubes is returned.
+    ``on`` lists extra columns that must be equal (joined as well).
     """
     on = on or []
     la = with_cell(left, lon, lat, radius_m).select(*[F.col(c).alias(f"a_{c}") for c in left.columns], "_cell")
@@ -77,35 +71,17 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, on: list[st
     cond = [probes["_probe"] == rb["_b_cell"]] + [probes[f"a_{c}"] == rb[f"b_{c}"] for c in on]
     joined = probes.join(rb, cond, "inner").drop("_probe", "_cell", "_b_cell")
     joined = joined.withColumn("distance_m", G.vincenty_distance(f"a_{lon}", f"a_{lat}", f"b_{lon}", f"b_{lat}"))
-    return joined.where(F.col("distance_m") <= radius_m) if filter_distance else joined
+    return joined.where(F.col("distance_m") <= radius_m)
 
 
-def nearest_other(points: DataFrame, key: str = "uwi_10", radii=NEAREST_RADII_M) -> DataFrame:
+def nearest_other(points: DataFrame, key: str = "uwi_10") -> DataFrame:
     """For each point, the nearest point of another key (ties to the smallest key) and its distance.
 
-    ``points`` has ``key``, ``lon``, ``lat``. Keys without any other point get nulls.
+    ``points`` has ``key`` (unique), ``lon``, ``lat``. A key without any other point gets nulls.
     """
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
-    pts = points.select(key, "lon", "lat").checkpoint(eager=True)
-    pending = pts
-    found = []
-    for i, r in enumerate(radii):
-        last = i == len(radii) - 1
-        # The widest cubes hold every chord of the Earth, so the last level keeps all candidates.
-        cand = pairs_within(pending, pts, r, filter_distance=not last).where(F.col(f"a_{key}") != F.col(f"b_{key}"))
-        best = cand.groupBy(F.col(f"a_{key}").alias(key)).agg(
-            F.min(F.struct(F.col("distance_m").alias("d"), F.col(f"b_{key}").alias("k"))).alias("m"))
-        best = best.select(key, F.col("m.k").alias(f"nearest_{key}"), F.col("m.d").alias("distance_m"))
-        best = best.checkpoint(eager=True)
-        found.append(best)
-        pending = pending.join(best, key, "left_anti").checkpoint(eager=True)
-        if last or pending.isEmpty():
-            break
-    out = found[0]
-    for b in found[1:]:
-        out = out.unionByName(b)
-    return pts.select(key).join(out, key, "left")
+    nearest = F.get("neighbours", F.lit(0))
+    return nearest_neighbours(points, 1, key).select(
+        key, nearest["key"].alias(f"nearest_{key}"), nearest["distance_m"].alias("distance_m"))
 
 
 def _joined_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

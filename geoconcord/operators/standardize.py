@@ -116,7 +116,7 @@ def standardize(bronze: DataFrame, spec: VendorSpec, load_time: Column | None =
 
     ``geom`` is null unless both coordinates are finite and in range; points in
     another datum are moved to WGS84. ``extra`` names additional output
-    columns computed by the spec (``source_key``).
+    columns: ``source_key``, computed by the spec, and others carried from the bronze rows.
     """
     G.check_srid(spec.srid)
     uwi_10 = spec.uwi_10()
@@ -140,6 +140,7 @@ def standardize(bronze: DataFrame, spec: VendorSpec, load_time: Column | None =
     ]
     if "source_key" in extra and spec.source_key is not None:
         cols.append(spec.source_key().alias("source_key"))
+    cols.extend(F.col(c) for c in extra if c != "source_key")
     return bronze.select(*cols)
 
 

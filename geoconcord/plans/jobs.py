@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoconcord.operators import gold_stats, models, quality, report, spatial, wells
+from geoconcord.operators import gold_stats, median_point, merge, models, neighbours, quality, releases, report, spatial, wells
 from geoconcord.plans import layers, well_ingest
 from geoconcord.plans.layers import BRONZE, BRONZE_TABLES, GOLD, LONG_TABLE, SurfaceJob
 from geoconcord.session import ensure_checkpoint_dir, work_root
@@ -24,6 +24,7 @@ from geoconcord.sources.store import TableStore
 
 SERVING = "serving"
 SNAPSHOT_TABLE = "well_surface_snapshot"
+MERGED_WELL_TABLE = "well_merged"
 
 
 def _store(spark: SparkSession) -> TableStore:
@@ -190,6 +191,24 @@ def consensus_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_stats.consensus_location(layers.lazy_gold(spark, tables_dir))
 
 
+def geometric_median_location_near(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each gold well's most likely surface point: the one nearest in total to its vendors' points."""
+    return median_point.geometric_medians(layers.lazy_gold(spark, tables_dir))
+
+
+def gold_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in the gold table since the agency's earlier fetches: wells, points and disputes."""
+    return releases.release_changes(layers.lazy_gold(spark, tables_dir, occ_table=feeds.OCC_EARLIER_TABLE),
+                                    layers.lazy_gold(spark, tables_dir))
+
+
+def vendor_disagreement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disagreement rate per month of the agency's fetches, with the earlier state of refetched wells."""
+    pages = feeds.read_table(spark, tables_dir, feeds.OCC_EARLIER_TABLE) \
+        .unionByName(feeds.read_table(spark, tables_dir, feeds.OCC_TABLE))
+    return releases.monthly_disagreement(pages, layers.lazy_long_table(spark, tables_dir).where("vendor != 'OCC'"))
+
+
 def distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_stats.distance_histogram(layers.lazy_gold(spark, tables_dir))
 
@@ -298,6 +317,13 @@ def well_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return well_ingest.ingest_wells(feeds.read_well_json(spark, folder), _store(spark)).table
 
 
+def merged_repository_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One complete record per well from all repositories, written as the merged well table."""
+    store = _store(spark)
+    store.replace(merge.merged_records(_well_table(spark, tables_dir)), well_ingest.WELLS_LAYER, MERGED_WELL_TABLE)
+    return store.read(well_ingest.WELLS_LAYER, MERGED_WELL_TABLE)
+
+
 def well_point_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wells.point_preview(well_ingest.clean_well_rows(spark, tables_dir)[0])
 
@@ -358,6 +384,12 @@ def nearest_well(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.nearest_well(_materialized(spark, gold_stats.consensus_location(_gold(spark, tables_dir))))
 
 
+def county_outlier_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wells whose nearest neighbours all lie in another county than their key says."""
+    consensus = gold_stats.consensus_location(layers.lazy_gold(spark, tables_dir))
+    return neighbours.county_outliers(consensus.where(F.col("uwi_10").isNotNull()))
+
+
 def well_pad_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drilling pads: chains of consensus points each within 30 m of another."""
     return spatial.well_pad_clusters(_materialized(spark, gold_stats.consensus_location(_gold(spark, tables_dir))))
@@ -369,6 +401,12 @@ def well_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.well_identity_groups(long, normalize_text(quality.lease_name(long)))
 
 
+def master_well_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One merged header row per real well, from all vendor records resolved into it."""
+    long = _materialized(spark, layers.lazy_long_table(spark, tables_dir, extra=("source_key",)))
+    return merge.master_headers(long, spatial.well_identity_groups(long, normalize_text(quality.lease_name(long))))
+
+
 # -- models ---------------------------------------------------------------------------------------
 
 def disagreement_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:

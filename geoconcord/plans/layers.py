@@ -224,9 +224,9 @@ class SurfaceJob:
 
 
 def lazy_long_table(spark: SparkSession, tables_dir: str, region: Region = Region(),
-                    load_time=None, extra=()) -> DataFrame:
+                    load_time=None, extra=(), occ_table: str = feeds.OCC_TABLE) -> DataFrame:
     """The long well-header table as one lazy plan over the raw tables (no writes)."""
-    occ = feeds.occ_bronze(feeds.read_table(spark, tables_dir, feeds.OCC_TABLE), region.occ_counties)
+    occ = feeds.occ_bronze(feeds.read_table(spark, tables_dir, occ_table), region.occ_counties)
     env = feeds.env_bronze(feeds.read_table(spark, tables_dir, feeds.ENV_TABLE), region.env_state, region.env_county)
     sp = feeds.sp_bronze(feeds.read_table(spark, tables_dir, feeds.SP_TABLE), region.sp_counties)
     return st.stack_vendors([
@@ -236,6 +236,6 @@ def lazy_long_table(spark: SparkSession, tables_dir: str, region: Region = Regio
     ])
 
 
-def lazy_gold(spark: SparkSession, tables_dir: str, region: Region = Region()) -> DataFrame:
+def lazy_gold(spark: SparkSession, tables_dir: str, region: Region = Region(), occ_table: str = feeds.OCC_TABLE) -> DataFrame:
     """The gold wide table as one lazy plan over the raw tables (no writes)."""
-    return compare.surface_locations(lazy_long_table(spark, tables_dir, region))
+    return compare.surface_locations(lazy_long_table(spark, tables_dir, region, occ_table=occ_table))

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 )
 
 OCC_TABLE = "occ_features"
+OCC_EARLIER_TABLE = "occ_earlier_fetches"
 ENV_TABLE = "env_wells"
 SP_TABLE = "sp_report"
 WELL_RECORDS_TABLE = "well_records"
@@ -102,32 +103,33 @@ def _region_values(values: str | Iterable[str] | None) -> list[str] | None:
     return [v.strip().upper() for v in values]
 
 
-def occ_error_counties(raw: DataFrame) -> DataFrame:
-    """Distinct counties that received at least one error reply."""
-    return raw.where(F.col("error").isNotNull()).select("county").distinct()
+def occ_error_counties(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct counties that received at least one error reply, for each value of the ``per`` columns."""
+    return raw.where(F.col("error").isNotNull()).select(*per, "county").distinct()
 
 
-def occ_latest_features(raw: DataFrame) -> DataFrame:
-    """One landed row per feature: the latest fetch, ties to the greatest attributes text.
+def occ_latest_features(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One landed row per feature (and value of the ``per`` columns): the latest fetch, ties to the greatest attributes text.
 
     Uses a partial-aggregating max over (fetched_at, attributes), so a feature
     landed many times is combined map-side before the shuffle.
     """
     feats = raw.where(F.col("attributes").isNotNull()).select(
-        F.get_json_object("attributes", "$.objectid").try_cast("long").alias("objectid"),
+        *per, F.get_json_object("attributes", "$.objectid").try_cast("long").alias("objectid"),
         "fetched_at", "attributes",
     )
     return (
-        feats.groupBy("objectid")
+        feats.groupBy(*per, "objectid")
         .agg(F.max(F.struct("fetched_at", "attributes")).alias("w"))
-        .select("objectid", F.col("w.fetched_at").alias("fetched_at"), F.col("w.attributes").alias("attributes"))
+        .select(*per, "objectid", F.col("w.fetched_at").alias("fetched_at"), F.col("w.attributes").alias("attributes"))
     )
 
 
-def occ_parse_attributes(latest: DataFrame) -> DataFrame:
-    """Typed bronze columns from the attributes JSON of each feature."""
+def occ_parse_attributes(latest: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Typed bronze columns from the attributes JSON of each feature, after the ``per`` columns."""
     a = F.from_json("attributes", OCC_ATTRIBUTES)
-    return latest.select(a.alias("a")).select(
+    return latest.select(*per, a.alias("a")).select(
+        *per,
         F.col("a.objectid").alias("objectid"),
         F.col("a.api").cast("string").alias("api"),
         *[F.col(f"a.{c}").alias(c) for c in ["well_name", "well_num", "operator", "county", "sh_lat", "sh_lon",
@@ -137,9 +139,11 @@ def occ_parse_attributes(latest: DataFrame) -> DataFrame:
     )
 
 
-def occ_bronze(raw: DataFrame, counties: str | Iterable[str] | None = None) -> DataFrame:
+def occ_bronze(raw: DataFrame, counties: str | Iterable[str] | None = None, per: tuple[str, ...] = ()) -> DataFrame:
     """The agency's bronze well headers: one row per feature of counties fetched without error.
 
+    With ``per``, the rows of each value of these columns give a table of their own, and all are returned together.
+
     A county with any error reply yields no rows. The error-county set is joined
     without a hint, so adaptive execution broadcasts it only when its measured
     size allows.
@@ -147,8 +151,8 @@ def occ_bronze(raw: DataFrame, counties: str | Iterable[str] | None = None) -> D
     wanted = _region_values(counties)
     if wanted is not None:
         raw = raw.where(F.col("county").isin(wanted))
-    ok = raw.join(occ_error_counties(raw), "county", "left_anti")
-    return occ_parse_attributes(occ_latest_features(ok))
+    ok = raw.join(occ_error_counties(raw, per), [*per, "county"], "left_anti")
+    return occ_parse_attributes(occ_latest_features(ok, per), per)
 
 
 def occ_dropped_counties(raw: DataFrame, counties: str | Iterable[str] | None = None) -> DataFrame:
