@@ -14,7 +14,8 @@ Because affected groups are recomputed from every row seen so far, rows may
 arrive in any order or late: an error reply retracts its county, a later
 fetch replaces older values even if it arrived first, and an older export never
 replaces a newer one. Progress is kept in the stream's checkpoint folder under
-the store; restarting resumes without loss or duplicates. The three vendor
+the store; restarting resumes without loss or duplicates. Alerts are an append-only
+log of what was raised, changed and withdrawn, from which the open ones follow. The three vendor
 feeds are unioned into one tagged stream, so the gold table has one writer.
 """
 
@@ -119,7 +120,12 @@ def well_record_stream_upsert(spark: SparkSession, folder: str, store: TableStor
 # -- vendor feeds to gold ------------------------------------------------------------------------
 
 RAW_TABLES = {"OCC": "occ_raw", "ENV": "env_raw", "SP": "sp_raw"}
-GOLD_OUT, ALERTS_OUT = "gold", "alerts"
+GOLD_OUT, ALERT_EVENTS = "gold", "alert_events"
+RAISED, CHANGED, WITHDRAWN = "raised", "changed", "withdrawn"
+# Recomputed distances can differ in their last digits.
+SAME_DISTANCE_M = 1e-6
+# Times keep their microseconds on their way through JSON.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def tagged_feed_stream(spark: SparkSession, folders: dict[str, str], schemas: dict[str, StructType]) -> DataFrame:
@@ -127,7 +133,7 @@ def tagged_feed_stream(spark: SparkSession, folders: dict[str, str], schemas: di
     parts = []
     for code in ("OCC", "ENV", "SP"):
         s = read_stream(spark, folders[code], schemas[code])
-        parts.append(s.select(F.lit(code).alias("vendor"), F.to_json(F.struct(*s.columns)).alias("row")))
+        parts.append(s.select(F.lit(code).alias("vendor"), F.to_json(F.struct(*s.columns), JSON_OPTIONS).alias("row")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -165,41 +171,76 @@ def _touched_keys(store: TableStore, batch: dict[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
+def refresh_gold(store: TableStore, schemas: dict[str, StructType], batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """Take one batch of tagged vendor rows into the raw and gold tables; return the keys it touches (None: none).
+
+    A batch that comes again, whole or because its first run broke off, changes nothing twice.
+    """
+    run = f"gold:{batch_id}"
+    parsed = {}
+    for code in ("OCC", "ENV", "SP"):
+        rows = batch.where(F.col("vendor") == code)
+        if rows.isEmpty():
+            continue
+        typed = rows.select(F.from_json("row", schemas[code], JSON_OPTIONS).alias("r")).select("r.*")
+        if not _applied(store, RAW_TABLES[code], batch_id, "gold"):
+            store.append(typed, STREAM_LAYER, RAW_TABLES[code], run=run)
+        parsed[code] = typed
+    if not parsed:
+        return None
+    keys = _touched_keys(store, parsed).checkpoint(eager=True)
+    if not _applied(store, GOLD_OUT, batch_id, "gold"):
+        _swap_groups(store, GOLD_OUT, compare.surface_locations(_long_for_keys(store, schemas, keys)), keys, "uwi_10", run)
+    return keys
+
+
+def open_alerts(events: DataFrame) -> DataFrame:
+    """``uwi_10`` and ``max_distance_m`` of the alerts that the log has raised and not withdrawn."""
+    last = events.groupBy("uwi_10").agg(F.max(F.struct("batch_id", "event", "max_distance_m")).alias("last"))
+    return last.where(F.col("last.event") != WITHDRAWN).select("uwi_10", "last.max_distance_m")
+
+
+def log_alerts(store: TableStore, keys: DataFrame, batch_id: int, threshold: float = report.DEFAULT_THRESHOLD_M) -> None:
+    """Append to the log what the gold table's present state changes about the alerts of ``keys``.
+
+    A well's alert is raised once and, when the well no longer qualifies,
+    withdrawn once; in between, a new greatest distance is logged as a change.
+    The events of a batch become visible together, so a batch that comes again adds none.
+    """
+    if _applied(store, ALERT_EVENTS, batch_id, "gold"):
+        return
+    gold = store.read(STREAM_LAYER, GOLD_OUT).join(keys, "uwi_10", "left_semi")
+    now = report.disagreement_report(gold, threshold).groupBy("uwi_10").agg(F.max(report.max_distance()).alias("now_m"))
+    if store.exists(STREAM_LAYER, ALERT_EVENTS):
+        before = open_alerts(store.read(STREAM_LAYER, ALERT_EVENTS).join(keys, "uwi_10", "left_semi"))
+    else:
+        before = now.sparkSession.createDataFrame([], "uwi_10 string, max_distance_m double")
+    event = F.when(F.col("max_distance_m").isNull(), RAISED).when(F.col("now_m").isNull(), WITHDRAWN) \
+        .when(F.abs(F.col("now_m") - F.col("max_distance_m")) > SAME_DISTANCE_M, CHANGED)
+    events = now.join(before, "uwi_10", "full").select(
+        "uwi_10", event.alias("event"), F.coalesce("now_m", "max_distance_m").alias("max_distance_m"),
+        F.lit(batch_id).cast("long").alias("batch_id")).where(F.col("event").isNotNull())
+    store.append(events, STREAM_LAYER, ALERT_EVENTS, run=f"gold:{batch_id}")
+
+
 def gold_stream_refresh(spark: SparkSession, folders: dict[str, str], store: TableStore,
-                        schemas: dict[str, StructType], alerts: bool = False,
-                        threshold: float = report.DEFAULT_THRESHOLD_M) -> DataFrame:
-    """Keep the gold table (and optionally the alert table) current as vendor rows arrive."""
+                        schemas: dict[str, StructType]) -> DataFrame:
+    """Keep the gold table current as vendor rows arrive; returns the final table."""
+    _run(spark, tagged_feed_stream(spark, folders, schemas), store, "vendor_gold",
+         lambda batch, batch_id: refresh_gold(store, schemas, batch, batch_id))
+    return store.read(STREAM_LAYER, GOLD_OUT)
+
+
+def disagreement_alert_stream(spark: SparkSession, folders: dict[str, str], store: TableStore,
+                              schemas: dict[str, StructType], threshold: float = report.DEFAULT_THRESHOLD_M) -> DataFrame:
+    """Log each alert once while vendor rows arrive and keep gold current; returns the alerts open at the end."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run = f"gold:{batch_id}"
-        target = ALERTS_OUT if alerts else GOLD_OUT
-        if _applied(store, target, batch_id, "gold"):
-            return
-        parsed = {}
-        for code in ("OCC", "ENV", "SP"):
-            rows = batch.where(F.col("vendor") == code)
-            if rows.isEmpty():
-                continue
-            typed = rows.select(F.from_json("row", schemas[code]).alias("r")).select("r.*")
-            if not _applied(store, RAW_TABLES[code], batch_id, "gold"):
-                store.append(typed, STREAM_LAYER, RAW_TABLES[code], run=run)
-            parsed[code] = typed
-        if not parsed:
-            return
-        keys = _touched_keys(store, parsed).checkpoint(eager=True)
-        gold = compare.surface_locations(_long_for_keys(store, schemas, keys))
-        if not _applied(store, GOLD_OUT, batch_id, "gold"):
-            _swap_groups(store, GOLD_OUT, gold, keys, "uwi_10", run)
-        if alerts:
-            fresh = store.read(STREAM_LAYER, GOLD_OUT).join(
-                keys.select(F.col("uwi_10").alias("_k")), F.col("uwi_10").eqNullSafe(F.col("_k")), "left_semi")
-            flagged = report.disagreement_report(fresh, str(threshold))
-            alert_rows = flagged.where(F.col("uwi_10").isNotNull()).groupBy("uwi_10").agg(
-                F.max(report.max_distance()).alias("max_distance_m"))
-            _swap_groups(store, ALERTS_OUT, alert_rows, keys, "uwi_10", run)
-
-    name = "vendor_alerts" if alerts else "vendor_gold"
-    _run(spark, tagged_feed_stream(spark, folders, schemas), store, name, handle)
-    return store.read(STREAM_LAYER, ALERTS_OUT if alerts else GOLD_OUT)
+        keys = refresh_gold(store, schemas, batch, batch_id)
+        if keys is not None:
+            log_alerts(store, keys, batch_id, threshold)
+
+    _run(spark, tagged_feed_stream(spark, folders, schemas), store, "vendor_alerts", handle)
+    return open_alerts(store.read(STREAM_LAYER, ALERT_EVENTS))
 
 
 def schema_of(spark: SparkSession, tables_dir: str, table: str) -> StructType:
