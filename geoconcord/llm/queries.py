@@ -76,8 +76,9 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """What is left of every document without the strings of 400 bytes that occur elsewhere too."""
-    return repeats.remove_repeats(_table(spark, tables, "documents")).drop("spans")
+    """What is left of every document without the strings of 400 bytes that occur elsewhere too, and the spans to cut."""
+    return repeats.remove_repeats(_table(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")
 
 
 def shard_plan(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,8 +11,9 @@ documents into runs and send them front-coded: each without the prefix it shares
 with the one before. Receivers merge the runs with a loser tree that keeps, for
 every waiting suffix, how much of it agrees with the last one put out, and never
 looks at these bytes again. In the merged order copies are neighbours. Suffixes
-that agree in full with the one before are settled at once; for the others, the
-windows around the anchors are compared inside each stretch of common prefixes.
+that agree in full with the one before are settled at once, most of them before they
+are sent, so that a very common passage costs its receiver one suffix per run; for
+the others, the windows around the anchors are compared inside each stretch of common prefixes.
 """
 
 from __future__ import annotations
@@ -181,8 +182,17 @@ def _runs_of(batches: Iterator[pa.RecordBatch], windows: Windows, groups: int) -
     """Sort the wanted suffixes of the documents into front-coded runs, one for each group of common bytes."""
     names = ["part", "owners", "shared", "lengths", "rests"]
 
-    def flush(held: list[tuple[int, bytes, int, int, int, int]]) -> pa.RecordBatch:
+    def flush(held: list[list]) -> pa.RecordBatch:
         held.sort()
+        # Of equal suffixes one is sent, marked as repeated. The others are settled and go to groups of their own.
+        kept, settled = [], []
+        for h in held:
+            if kept and h[:2] == kept[-1][:2] and h[5] - h[3] == kept[-1][5] - kept[-1][3]:
+                kept[-1][6] = 1
+                settled.append([-1 - h[2] % groups, b"", *h[2:]])
+            else:
+                kept.append(h)
+        held = sorted(settled) + kept
         parts = np.array([h[0] for h in held], np.int64)
         cuts = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])).tolist() + [len(held)]
         columns: list[list] = [[] for _ in names]
@@ -202,7 +212,7 @@ def _runs_of(batches: Iterator[pa.RecordBatch], windows: Windows, groups: int) -
             for a, lo, hi, part in zip(*(x[chosen].tolist() for x in (at, first, last, common % np.uint64(groups)))):
                 # What follows the anchor, then what stands before it, read backwards.
                 suffix = raw[a:hi + windows.length].ljust(windows.length + windows.reach, b"\0") + raw[lo:a][::-1]
-                held.append((part, suffix, doc.as_py(), a, lo, hi))
+                held.append([part, suffix, doc.as_py(), a, lo, hi, 0])
                 size += len(suffix)
         if size > _RUN_BYTES:
             yield flush(held)
@@ -213,8 +223,13 @@ def _runs_of(batches: Iterator[pa.RecordBatch], windows: Windows, groups: int) -
 
 def _repeats_in(table: pa.Table, windows: Windows) -> pa.Table:
     """Merge the runs of a group; give the repeated windows as ranges of starts per document."""
+    def ranges(rows: np.ndarray) -> pa.Table:
+        return pa.table([pa.array(rows[:, i]) for i in range(3)], ["doc_id", "first", "last"])
+
     cells = lambda name, kind: [np.frombuffer(v.as_py(), kind) for v in table.column(name)]
-    owners = [o.reshape(-1, 4) for o in cells("owners", np.int64)]
+    owners = [o.reshape(-1, 5) for o in cells("owners", np.int64)]
+    if table.column("part")[0].as_py() < 0:
+        return ranges(np.concatenate(owners)[:, [0, 2, 3]])
     rests = (v.as_py() for v in table.column("rests"))
     runs = [decoded(*run) for run in zip(cells("shared", np.int32), cells("lengths", np.int32), rests)]
     taken = [0] * len(runs)
@@ -225,8 +240,8 @@ def _repeats_in(table: pa.Table, windows: Windows) -> pa.Table:
 
     def settle() -> None:
         """Compare the windows of the pooled suffixes, which share no window with any outside the pool."""
-        if len(pool) + len(twins) > 1:
-            own = np.array([o for _, o in pool])
+        own = np.array([o for _, o in pool]).reshape(-1, 5)
+        if len(pool) + len(twins) > 1 or own[:, 4].any():
             rows = np.zeros((len(pool), windows.reach - 1 + width), np.uint8)
             for row, (suffix, o) in zip(rows, pool):
                 row[windows.reach - 1:] = np.frombuffer(suffix[:width], np.uint8)
@@ -234,7 +249,7 @@ def _repeats_in(table: pa.Table, windows: Windows) -> pa.Table:
                     row[windows.reach - 1 - len(before):windows.reach - 1] = np.frombuffer(before[::-1], np.uint8)
             shift = windows.reach - 1 - own[:, 1]
             repeated = repeated_starts(rows, own[:, 2] + shift, own[:, 3] + shift, windows.length)
-            for i, o in twins:
+            for i in {*np.flatnonzero(own[:, 4]), *(i for i, _ in twins)}:
                 repeated[i, own[i, 2] + shift[i]:own[i, 3] + shift[i] + 1] = True
             edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             (row, start), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
@@ -254,8 +269,7 @@ def _repeats_in(table: pa.Table, windows: Windows) -> pa.Table:
         else:
             pool.append((suffix, owner))
     settle()
-    rows = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
-    return pa.table([pa.array(rows[:, i]) for i in range(3)], ["doc_id", "first", "last"])
+    return ranges(np.concatenate(found) if found else np.zeros((0, 3), np.int64))
 
 
 def covered(ranges: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
@@ -300,7 +314,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     anchors = docs.mapInArrow(anchor_rows, "common long, doc_id long, at long, place long")
     repeated = anchors.groupBy("common").agg(F.min("place").alias("low"), F.max("place").alias("high")) \
-        .where("low < high").select("common")
+        .where("low < high").select("common").checkpoint()
+    # With the repeated ones written, the join's partition of a very common passage can be split.
     places = anchors.join(repeated, "common", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     wanted = places.join(later_copies, "doc_id", "left_anti")
     held = docs.join(wanted, "doc_id").checkpoint()
@@ -327,6 +342,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     return sizes.join(cuts, "doc_id", "left").select(
         F.col("doc_id").alias(id_column), "n_bytes",
         F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("cut.n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copied, F.lit(None)).otherwise(F.coalesce("cut.spans", F.array())).alias("spans"),
+        F.when(copied, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))))
+        .otherwise(F.coalesce("cut.spans", F.array())).alias("spans"),
         F.when(copied, F.lit(1)).otherwise(F.coalesce(F.size("cut.spans"), F.lit(0))).cast("long").alias("n_spans"),
         F.when(copied, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("cut.kept_sha256", "sha")).alias("kept_sha256"))
