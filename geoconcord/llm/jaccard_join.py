@@ -43,7 +43,7 @@ BAND_GROWTH = 1.5
 MEMBERS_PER_TASK_GROUP = 256
 SMALLEST_PROFILE = 128
 SETS_PER_BLOCK = 4096
-BROADCAST_ROWS = 20_000
+FILTER_WORDS = 1 << 18
 NEAREST_TURNS = 2
 _SEGMENT, _BAND = np.uint64(0xD6E8FEB86659FD93), 0xA0761D6478BD642F
 
@@ -205,21 +205,35 @@ def _index(docs: DataFrame, similarity: Similarity, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(entries, "key long, set_id long")
 
 
+def _possibly_named(df: DataFrame, key: str, names: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may be among ``names`` (a column of the same name), and hardly any others.
+
+    A bit per hash tells which names there are. All bits together are at most
+    FILTER_WORDS longs, however many names there are, so every task can have them.
+    """
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(hashed, F.lit(FILTER_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    bits = names.select(word.alias("_word"), bit.alias("_bit")).distinct() \
+        .groupBy("_word").agg(F.sum(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    return df.withColumn("_word", word).join(F.broadcast(bits), "_word") \
+        .where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, similar: Callable[[bytes, bytes], bool]) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``: document ids) whose texts are similar.
 
     Texts travel once per pair, those of ``a`` once per a few hundred partners,
-    and a task holds one text at a time next to the current one. A short list of
-    pairs goes to the texts instead, so that only the texts it names move. The
-    pairs are read several times and should be checkpointed.
+    and a task holds one text at a time next to the current one. Texts that no
+    pair names stay where they are. The pairs are read several times and should
+    be checkpointed.
     """
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK_GROUP).alias("shares"))
     part = F.pmod(F.xxhash64("b"), F.col("shares"))
-    few = pairs.count() * 2 <= BROADCAST_ROWS
     wanted = pairs.join(shares, "a").select("a", part.alias("part"), F.lit(1).alias("place"), F.col("b").alias("doc_id")) \
         .unionByName(shares.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("part"),
                                    F.lit(0).alias("place"), F.col("a").alias("doc_id")))
-    dealt = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id").repartition("a", "part") \
+    named = _possibly_named(docs.select("doc_id", "text"), "doc_id", wanted.select("doc_id"))
+    dealt = named.join(wanted, "doc_id").repartition("a", "part") \
         .sortWithinPartitions("a", "part", "place")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,18 +298,20 @@ def _unsettled(shared: DataFrame, found: DataFrame) -> DataFrame:
     entry = Window.partitionBy("key")
     members = F.struct(F.count("*").over(entry).alias("sets"), *(
         F.sum(F.xxhash64("set_id", F.lit(seed)).cast("decimal(20)")).over(entry).alias(f"sum_{seed}") for seed in (1, 2)))
-    open_ = shared.join(found, F.col("doc_id") == F.col("node")).select("key", "set_id", "component") \
+    open_ = shared.join(found, F.col("doc_id") == F.col("node")).select("key", "set_id", "doc_id", "component") \
         .withColumn("low", F.min("component").over(entry)).withColumn("high", F.max("component").over(entry)) \
         .withColumn("members", members).where("low < high")
     # Entries with the same sets give each of these the same keys, so all keep the same one.
     return open_.groupBy("members", "set_id").agg(F.min("key").alias("key"), F.first("component").alias("component"),
-                                                  F.first("members.sets").alias("sets"))
+                                                  F.first("doc_id").alias("doc_id"), F.first("members.sets").alias("sets"))
 
 
 def _possible_pairs(entries: DataFrame, similarity: Similarity, nearest: bool) -> DataFrame:
-    """``a`` and ``b``: sets of one index entry in different components whose profiles allow a link.
+    """``a`` and ``b``: sets of one index entry in different components whose profiles allow a link; and its ``key``.
 
-    With ``nearest``, each set is paired only with the one whose profile differs least.
+    Every entry with such a pair gives a row; ``a`` and ``b`` are null if other
+    entries gave all of its pairs. Entries without one need not be tried again,
+    as components only grow. With ``nearest``, each set is paired only with the one whose profile differs least.
 
     An entry's sets are dealt to blocks, and a task gets two blocks at a time.
     There the sets are ordered by size and compared with the next larger ones,
@@ -335,10 +351,14 @@ def _possible_pairs(entries: DataFrame, similarity: Similarity, nearest: bool) -
         cell, held = None, []
         seen: set[tuple[int, int]] = set()
 
-        def flush() -> set[tuple[int, int]]:
-            new = set(compare(held, cell[1] == cell[2])) - seen if len(held) > 1 else set()
+        def flush() -> list[tuple]:
+            possible = set(compare(held, cell[1] == cell[2])) if len(held) > 1 else set()
+            new = possible - seen
             seen.update(new)
-            return new
+            return [(a, b, cell[0]) for a, b in new or possible and {(None, None)}]
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["a", "b", "key"])
 
         for batch in batches:
             found = []
@@ -348,16 +368,15 @@ def _possible_pairs(entries: DataFrame, similarity: Similarity, nearest: bool) -
                     found += flush()
                     cell, held = at, []
                 held.append((n, component, owner, block, own))
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
-        last = list(flush())
-        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in last], pa.int64()) for i in (0, 1)], ["a", "b"])
+            yield table(found)
+        yield table(flush())
 
     blocks = F.ceil(F.col("sets") / SETS_PER_BLOCK)
     dealt = entries.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks)) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
         .withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
     return dealt.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two") \
-        .mapInArrow(pairs, "a long, b long")
+        .mapInArrow(pairs, "a long, b long, key long")
 
 
 def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5,
@@ -391,7 +410,9 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         """Links among pairs of sets, by their documents; pairs whose profiles differ too much are not compared."""
         a, b = (nodes.select(F.col("set_id").alias(s), F.col("doc_id").alias(f"{s}_doc"), F.col("n").alias(f"{s}_n"),
                              F.col("profile").alias(f"{s}_profile")) for s in "ab")
-        near = pairs.distinct().join(a, "a").join(b, "b") \
+        pairs = pairs.distinct().checkpoint()
+        a, b = (_possibly_named(ends, s, pairs.select(s)) for ends, s in ((a, "a"), (b, "b")))
+        near = pairs.join(a, "a").join(b, "b") \
             .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) \
             .where(possible(F.col("a_n") + F.col("b_n"), "a_profile", "b_profile"))
         return similar_pairs(docs, near.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")).checkpoint(), similar)
@@ -403,14 +424,17 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     found = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     for turn in range(NEAREST_TURNS + 2):
         unsettled = _unsettled(shared, found).checkpoint()
+        shared = unsettled.select("key", "set_id", "doc_id")
         if turn == 0:
             leader = F.min(F.struct(F.xxhash64("set_id"), "set_id", "component")).over(entry)
             pairs = unsettled.withColumn("leader", leader).where("component != leader.component") \
                 .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")) \
                 .unionByName(_pairs_of_short(nodes, similarity))
         else:
-            pairs = _possible_pairs(unsettled.join(nodes.select("set_id", "n", "profile"), "set_id"), similarity,
-                                    nearest=turn <= NEAREST_TURNS)
+            profiles = _possibly_named(nodes.select("set_id", "n", "profile"), "set_id", unsettled.select("set_id"))
+            tried = _possible_pairs(unsettled.join(profiles, "set_id"), similarity, nearest=turn <= NEAREST_TURNS).checkpoint()
+            shared = shared.join(tried.select("key").distinct(), "key", "left_semi")
+            pairs = tried.where("a is not null").select("a", "b")
         more = compared(pairs).checkpoint()
         if not more.isEmpty():
             found = _joined(found, more)
