@@ -22,6 +22,7 @@ from geoconcord.operators.report import (
     DEFAULT_THRESHOLD_M,
     any_distance_over,
     clean_distance,
+    max_distance,
     percent,
     triplet_rows,
 )
@@ -141,6 +142,24 @@ def consensus_location(gold: DataFrame) -> DataFrame:
         .select("uwi_10", "source_vendor", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"), "spread_m")
 
 
+def vendor_accuracy(gold: DataFrame, max_m: float = DEFAULT_THRESHOLD_M) -> DataFrame:
+    """How far each vendor's points typically lie from the true wells, per county and (null county) over all.
+
+    If the vendors err independently, the mean squared distance between two of
+    them is the sum of their own mean squared errors, so three such means give
+    each vendor's error without knowing the true places. Triplets with a
+    distance over ``max_m`` are left out as gross errors.
+    """
+    trips = triplet_rows(distinct_gold(gold)).where(max_distance() <= max_m)
+    means = trips.rollup(F.substring("uwi_10", 1, 5).alias("county_key")).agg(
+        F.count("*").alias("wells"), *[F.avg(F.col(c) * F.col(c)).alias(c) for c in DISTANCE_COLUMNS])
+    env_occ, env_sp, occ_sp = (F.col(c) for c in DISTANCE_COLUMNS)
+    squares = {"ENV": env_occ + env_sp - occ_sp, "OCC": env_occ + occ_sp - env_sp, "SP": env_sp + occ_sp - env_occ}
+    return means.select("county_key", "wells", F.inline(F.array(*[
+        F.struct(F.lit(v).alias("vendor"), F.sqrt(F.greatest(sq / 2, F.lit(0.0))).alias("error_m")) for v, sq in squares.items()]))) \
+        .select("county_key", "vendor", "wells", "error_m")
+
+
 def distance_histogram(gold: DataFrame, bands=HISTOGRAM_BANDS_M) -> DataFrame:
     """Per vendor pair and logarithmic band, the number of distances; empty bands included."""
     pairs = _pairs_long(distinct_gold(gold))

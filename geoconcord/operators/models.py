@@ -50,10 +50,16 @@ def risk_features(long: DataFrame) -> DataFrame:
     )
 
 
-def disagreement_risk_model(long: DataFrame, train_share: float = 0.8, buckets: int = 1 << 16) -> DataFrame:
-    """Score every compared well with the learned probability of a > 500 m disagreement."""
+def disagreement_risk_model(long: DataFrame, train_share: float = 0.8) -> DataFrame:
+    """Score every compared well with the learned probability of a > 500 m disagreement.
+
+    Features are hashed into at least 16 times as many buckets as there are
+    distinct values, so that few of them share a weight however many there are.
+    """
     feats = risk_features(long).withColumn(
         "_fold", (F.abs(F.xxhash64("uwi_10")) % 1000) < int(train_share * 1000))
+    values = sum(feats.agg(*[F.approx_count_distinct(c) for c in FEATURE_COLUMNS]).first())
+    buckets = max(1 << 16, 1 << (16 * values).bit_length())
     hasher = FeatureHasher(inputCols=FEATURE_COLUMNS, outputCol="features", numFeatures=buckets,
                            categoricalCols=FEATURE_COLUMNS)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

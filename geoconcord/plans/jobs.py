@@ -196,6 +196,11 @@ def geometric_median_location_near(spark: SparkSession, tables_dir: str) -> Data
     return median_point.geometric_medians(layers.lazy_gold(spark, tables_dir))
 
 
+def vendor_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's typical distance from the true wells, per county and over all."""
+    return gold_stats.vendor_accuracy(layers.lazy_gold(spark, tables_dir))
+
+
 def gold_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changed in the gold table since the agency's earlier fetches: wells, points and disputes."""
     return releases.release_changes(layers.lazy_gold(spark, tables_dir, occ_table=feeds.OCC_EARLIER_TABLE),

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import gold_rows
+from geo_oracle import python_vincenty
 from geoconcord.functions.geodesy import POINT_TYPE
 from geoconcord.operators import merge, releases
 from geoconcord.plans import jobs, layers
@@ -99,6 +100,23 @@ def test_swapped_releases_give_the_opposite_changes(spark, small_tables):
         (r.uwi_10, opposite.get(r.change, r.change), opposite.get(r.dispute, r.dispute)) for r in back)
 
 
+def test_vendor_accuracy_recovers_known_errors(spark, small_tables):
+    wells = _wells(gold_rows(*(_read(small_tables, t) for t in ("occ_features", "env_wells", "sp_report"))))
+    squares = defaultdict(list)
+    for key, (points, far) in wells.items():
+        if None not in points and far <= 500:
+            (a, b, c) = points
+            row = [python_vincenty(*p, *q) ** 2 for p, q in ((a, b), (a, c), (b, c))]
+            squares[key[:5]].append(row)
+            squares[None].append(row)
+    expected = {}
+    for county, rows in squares.items():
+        ab, ac, bc = (sum(r[i] for r in rows) / len(rows) for i in range(3))
+        for vendor, twice in (("ENV", ab + ac - bc), ("OCC", ab + bc - ac), ("SP", ac + bc - ab)):
+            expected[county, vendor] = (len(rows), pytest.approx(math.sqrt(max(twice, 0) / 2), abs=1e-4))
+    assert {(r.county_key, r.vendor): (r.wells, r.error_m) for r in jobs.vendor_accuracy(spark, small_tables).collect()} == expected
+
+
 def test_trend_equals_a_gold_table_per_month(spark, small_tables):
     env, sp = (_read(small_tables, t) for t in ("env_wells", "sp_report"))
     pages = pd.concat([_read(small_tables, t) for t in ("occ_earlier_fetches", "occ_features")])
