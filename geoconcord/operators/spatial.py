@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoconcord.functions import geodesy as G
+from geoconcord.operators import compare
 from geoconcord.operators.neighbours import nearest_neighbours
+from geoconcord.operators.standardize import GOLD_VENDORS
 from geoconcord.session import ensure_checkpoint_dir
 
 # Links that one task may join at the end of a search for connected components.
@@ -163,6 +165,30 @@ def well_pad_clusters(consensus: DataFrame, radius_m: float = 30.0) -> DataFrame
                                                 "pad_size")
 
 
+def vendor_pad_clusters(long: DataFrame, pads: DataFrame, radius_m: float = 30.0) -> DataFrame:
+    """Drilling pads as each vendor's own points show them, against the ``pads`` of the consensus points.
+
+    A vendor has one point per key, chosen as for the gold table. It ``splits`` a
+    consensus pad whose wells lie in several of its pads, and a pad of it that holds
+    wells of several consensus pads ``merges`` them.
+    """
+    chosen = compare.vendor_choices(long.where(F.col("uwi_10").isNotNull()))
+    points = chosen.select("uwi_10", F.inline(F.array(*[
+        F.struct(F.lit(v).alias("vendor"), F.col(f"{v}.geom").alias("p")) for v in GOLD_VENDORS]))) \
+        .where(F.col("p").isNotNull()).select("vendor", "uwi_10", "p.lon", "p.lat", F.concat_ws(":", "vendor", "uwi_10").alias("node"))
+    links = pairs_within(points, points, radius_m, on=["vendor"]).where(F.col("a_node") < F.col("b_node")) \
+        .select(F.col("a_node").alias("src"), F.col("b_node").alias("dst"))
+    groups = connected_components(long.sparkSession, points.select("node", F.col("node").alias("label")), links)
+    well = lambda node: F.substring_index(node, ":", -1)
+    wells = groups.select(F.substring_index("node", ":", 1).alias("vendor"), well("node").alias("uwi_10"), well("component").alias("pad_id")) \
+        .join(pads.select("uwi_10", F.col("pad_id").alias("consensus_pad_id")), "uwi_10", "left")
+    several = lambda c: F.coalesce(F.min(c) != F.max(c), F.lit(False))
+    own = wells.groupBy("vendor", "pad_id").agg(F.count("*").alias("pad_size"), several("consensus_pad_id").alias("merges"))
+    split = wells.where(F.col("consensus_pad_id").isNotNull()).groupBy("vendor", "consensus_pad_id").agg(several("pad_id").alias("splits"))
+    return wells.join(own, ["vendor", "pad_id"]).join(split, ["vendor", "consensus_pad_id"], "left").select(
+        "vendor", "uwi_10", "pad_id", "pad_size", "consensus_pad_id", F.coalesce("splits", F.lit(False)).alias("splits"), "merges")
+
+
 # Label of key nodes in identity groups: above every record label, so keys never name a group.
 _KEY_LABEL = "\uffff"
 

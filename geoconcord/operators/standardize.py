@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from geoconcord.functions import geodesy as G
+from geoconcord.functions.cleaning import parse_date_text
 from geoconcord.functions.text import decimal_text_to_double
 
 SILVER_SCHEMA = StructType([
@@ -59,6 +60,7 @@ class VendorSpec:
     well_status: str
     srid: int = G.SRID_WGS84
     source_key: Callable[[], Column] | None = None
+    spud_day: Callable[[], Column] | None = None
 
 
 def _extend_key(uwi_10: Column) -> Column:
@@ -83,6 +85,7 @@ OCC = VendorSpec(
     county="county", operator="operator", well_name="well_name",
     well_number="well_num", well_status="wellstatus",
     source_key=lambda: F.col("objectid").cast("string"),
+    spud_day=lambda: F.to_date(F.to_utc_timestamp("spud", F.current_timezone())),
 )
 ENV = VendorSpec(
     code="ENV",
@@ -93,6 +96,7 @@ ENV = VendorSpec(
     county="County", operator="ENVOperator", well_name="WellName",
     well_number="WellNumber", well_status="ENVWellStatus",
     source_key=lambda: F.col("WellID").cast("string"),
+    spud_day=lambda: F.col("SpudDate").cast("date"),
 )
 SP = VendorSpec(
     code="SP",
@@ -104,6 +108,8 @@ SP = VendorSpec(
     well_number="Well_Num", well_status="Final_Status",
     srid=G.SRID_NAD27,
     source_key=lambda: F.col("API").cast("string"),
+    # Only the report's own form counts; of the known date texts, it alone has slashes.
+    spud_day=lambda: F.to_date(F.when(F.col("Spud_Date").contains("/"), parse_date_text("Spud_Date"))),
 )
 VENDORS = {v.code: v for v in (OCC, ENV, SP)}
 # Vendor codes in the column order of the gold wide table.
@@ -116,7 +122,7 @@ def standardize(bronze: DataFrame, spec: VendorSpec, load_time: Column | None =
 
     ``geom`` is null unless both coordinates are finite and in range; points in
     another datum are moved to WGS84. ``extra`` names additional output
-    columns: ``source_key``, computed by the spec, and others carried from the bronze rows.
+    columns: ``source_key`` and ``spud_day`` (a date), computed by the spec, and others carried from the bronze rows.
     """
     G.check_srid(spec.srid)
     uwi_10 = spec.uwi_10()
@@ -138,9 +144,8 @@ def standardize(bronze: DataFrame, spec: VendorSpec, load_time: Column | None =
         F.lit(spec.code).alias("vendor"),
         created.cast("timestamp").alias("row_created"),
     ]
-    if "source_key" in extra and spec.source_key is not None:
-        cols.append(spec.source_key().alias("source_key"))
-    cols.extend(F.col(c) for c in extra if c != "source_key")
+    computed = {"source_key": spec.source_key, "spud_day": spec.spud_day}
+    cols.extend(computed[c]().alias(c) if computed.get(c) else F.col(c) for c in extra)
     return bronze.select(*cols)
 
 

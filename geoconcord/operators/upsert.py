@@ -1,8 +1,8 @@
 """Upsert a batch of keyed rows into a stored table.
 
 The merged table is ``target rows whose key is absent from the batch`` plus
-every batch row (the batch wins). It is written as a new version of the
-table, so readers keep the old version until the merge is complete. Counts
+every batch row (the batch wins). Only the buckets of the batch's keys are read and
+written anew, and readers keep the old version until the merge is complete. Counts
 compare each batch row with the target row of the same key on every column,
 null-safely.
 """
@@ -36,12 +36,6 @@ def check_batch_keys(batch: DataFrame, key: str = "id") -> None:
         raise BatchKeyError(f"batch key {bad[0][key]!r} is null or repeated ({bad[0]['_n']} rows)")
 
 
-def merged_rows(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Target rows not replaced by the batch, plus the batch rows."""
-    keep = target.join(batch.select(key), key, "left_anti")
-    return keep.unionByName(batch.select(*target.columns), allowMissingColumns=True)
-
-
 def upsert_counts(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
     """One row: inserted (new keys), updated (changed rows) and unchanged (identical rows)."""
     cols = [c for c in batch.columns if c != key]
@@ -63,11 +57,11 @@ def upsert(store: TableStore, layer: str, table: str, batch: DataFrame, key: str
     """Upsert ``batch`` into the stored table (created when absent) and return the counts."""
     check_batch_keys(batch, key)
     if store.exists(layer, table):
-        target = store.read(layer, table)
+        target = store.read(layer, table, store.buckets_of(layer, table, batch))
     else:
         target = batch.limit(0)
     counts = upsert_counts(target, batch, key).collect()[0]
-    store.replace(merged_rows(target, batch, key), layer, table, run=run)
+    store.replace_keys(batch.select(key), batch, layer, table, key, run=run)
     return UpsertCounts(counts["inserted"], counts["updated"], counts["unchanged"])
 
 

@@ -11,10 +11,14 @@ recomputing it; in production the reports read the stored gold table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoconcord.operators import gold_stats, median_point, merge, models, neighbours, quality, releases, report, spatial, wells
+from geoconcord.operators import (
+    compare, corrections, gold_stats, history, median_point, merge, models, neighbours, quality, releases, report, spatial, wells)
+from geoconcord.operators.standardize import GOLD_VENDORS
 from geoconcord.plans import layers, well_ingest
 from geoconcord.plans.layers import BRONZE, BRONZE_TABLES, GOLD, LONG_TABLE, SurfaceJob
 from geoconcord.session import ensure_checkpoint_dir, work_root
@@ -25,6 +29,7 @@ from geoconcord.sources.store import TableStore
 SERVING = "serving"
 SNAPSHOT_TABLE = "well_surface_snapshot"
 MERGED_WELL_TABLE = "well_merged"
+CORRECTIONS = "corrections"
 
 
 def _store(spark: SparkSession) -> TableStore:
@@ -79,6 +84,13 @@ def occ_page_files_ingest(spark: SparkSession, folder: str, listing: DataFrame,
     return store.read(BRONZE, BRONZE_TABLES["OCC"])
 
 
+def occ_feature_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each agency feature over the earlier and the latest fetches, with the time it was valid."""
+    store = _store(spark)
+    history.add_fetches(store, feeds.read_table(spark, tables_dir, feeds.OCC_EARLIER_TABLE))
+    return history.add_fetches(store, feeds.read_table(spark, tables_dir, feeds.OCC_TABLE))
+
+
 def env_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor records landed as per-county CSV and loaded into bronze, every record kept."""
     job = SurfaceJob(spark, tables_dir, _store(spark))
@@ -238,6 +250,22 @@ def sampled_disagreement_rate(spark: SparkSession, tables_dir: str, fraction: fl
     return gold_stats.sampled_disagreement_rate(_gold(spark, tables_dir), fraction)
 
 
+def vendor_correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records each vendor should correct, stored as one report per vendor and returned together."""
+    store = _store(spark)
+    found = _materialized(spark, corrections.vendor_corrections(layers.lazy_long_table(spark, tables_dir, extra=("source_key",))))
+    for vendor in GOLD_VENDORS:
+        store.replace(found.where(F.col("vendor") == vendor), CORRECTIONS, vendor.lower())
+    return reduce(DataFrame.unionByName, [store.read(CORRECTIONS, vendor.lower()) for vendor in GOLD_VENDORS])
+
+
+def disputed_well_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whose location of each disputed well the stored repository records support."""
+    gold = _gold(spark, tables_dir)
+    offsets = wells.repo_vs_vendor_offsets(well_ingest.clean_well_rows(spark, tables_dir)[0], gold)
+    return corrections.disputed_well_evidence(report.disagreement_report(gold), _materialized(spark, offsets))
+
+
 # -- feed audits ----------------------------------------------------------------------------
 
 def status_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +357,12 @@ def merged_repository_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(well_ingest.WELLS_LAYER, MERGED_WELL_TABLE)
 
 
+def stored_well_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged repository wells against the vendors' wells, with the stored fields that are missing or unconfirmed."""
+    return corrections.reconcile_stored_wells(merged_repository_wells(spark, tables_dir),
+                                              layers.lazy_long_table(spark, tables_dir, extra=("spud_day",)))
+
+
 def well_point_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wells.point_preview(well_ingest.clean_well_rows(spark, tables_dir)[0])
 
@@ -400,6 +434,13 @@ def well_pad_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.well_pad_clusters(_materialized(spark, gold_stats.consensus_location(_gold(spark, tables_dir))))
 
 
+def well_pad_clusters_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drilling pads from each vendor's own points, and whether they split or merge the consensus pads."""
+    long = _long(spark, tables_dir)
+    consensus = gold_stats.consensus_location(compare.surface_locations(long))
+    return spatial.vendor_pad_clusters(long, spatial.well_pad_clusters(_materialized(spark, consensus)))
+
+
 def well_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor records resolved into wells by key or by close location with the same lease name."""
     long = _materialized(spark, layers.lazy_long_table(spark, tables_dir, extra=("source_key",)))

@@ -7,8 +7,8 @@ Each job reads its input folder as a file stream. For every micro-batch it
    nothing);
 2. finds the groups the batch touches (counties, record ids, well keys);
 3. recomputes those groups from all raw rows seen so far with the same batch
-   operators, and swaps them into the result table (rows of other groups are
-   kept as they are).
+   operators, and swaps them into the result table, of which only the buckets
+   that hold these groups are written anew.
 
 Because affected groups are recomputed from every row seen so far, rows may
 arrive in any order or late: an error reply retracts its county, a later
@@ -43,17 +43,6 @@ def _applied(store: TableStore, table: str, batch_id: int, stream: str) -> bool:
         int(c.run.split(":")[1]) >= batch_id
 
 
-def _swap_groups(store: TableStore, table: str, fresh: DataFrame, affected: DataFrame, key: str, run: str) -> None:
-    """Replace the rows of the affected groups (null-safe on ``key``) with ``fresh``."""
-    if store.exists(STREAM_LAYER, table):
-        old = store.read(STREAM_LAYER, table)
-        keep = old.join(affected.select(F.col(key).alias("_k")), old[key].eqNullSafe(F.col("_k")), "left_anti")
-        merged = keep.unionByName(fresh.select(*old.columns))
-    else:
-        merged = fresh
-    store.replace(merged, STREAM_LAYER, table, run=run)
-
-
 def _run(spark: SparkSession, source: DataFrame, store: TableStore, name: str,
          handle: Callable[[DataFrame, int], None]) -> None:
     query = (source.writeStream.foreachBatch(handle)
@@ -88,7 +77,7 @@ def occ_page_stream(spark: SparkSession, folder: str, store: TableStore, schema:
             .select(F.col("_id").alias("objectid")).distinct()
         pages = found.join(touched, F.col("_id").eqNullSafe(F.col("objectid")), "left_semi").drop("_id") \
             .unionByName(raw.where(F.col("attributes").isNull()))
-        _swap_groups(store, OCC_OUT, feeds.occ_bronze(pages), touched, "objectid", run)
+        store.replace_keys(touched, feeds.occ_bronze(pages), STREAM_LAYER, OCC_OUT, "objectid", run)
 
     _run(spark, read_stream(spark, folder, schema), store, "occ_pages", handle)
     return store.read(STREAM_LAYER, OCC_OUT)
@@ -106,12 +95,12 @@ def well_record_stream_upsert(spark: SparkSession, folder: str, store: TableStor
         if _applied(store, WELL_OUT, batch_id, "well"):
             return
         if not _applied(store, WELL_RAW, batch_id, "well"):
-            store.append(W.cleaned_records(batch), STREAM_LAYER, WELL_RAW, run=run)
-        cleaned = store.read(STREAM_LAYER, WELL_RAW).select(*W.WELL_COLUMNS)
+            store.append(W.cleaned_records(batch), STREAM_LAYER, WELL_RAW, run=run, key="id")
         ids = W.cleaned_records(batch).select("id").distinct()
+        cleaned = store.read(STREAM_LAYER, WELL_RAW, store.buckets_of(STREAM_LAYER, WELL_RAW, ids)).select(*W.WELL_COLUMNS)
         kept, quarantine = W.latest_rows(cleaned.join(ids, "id", "left_semi"))
-        _swap_groups(store, WELL_QUARANTINE, quarantine, ids, "id", run)
-        _swap_groups(store, WELL_OUT, kept, ids, "id", run)
+        store.replace_keys(ids, quarantine, STREAM_LAYER, WELL_QUARANTINE, "id", run)
+        store.replace_keys(ids, kept, STREAM_LAYER, WELL_OUT, "id", run)
 
     _run(spark, read_stream(spark, folder, schema), store, "well_records", handle)
     return store.read(STREAM_LAYER, WELL_OUT)
@@ -190,7 +179,8 @@ def refresh_gold(store: TableStore, schemas: dict[str, StructType], batch: DataF
         return None
     keys = _touched_keys(store, parsed).checkpoint(eager=True)
     if not _applied(store, GOLD_OUT, batch_id, "gold"):
-        _swap_groups(store, GOLD_OUT, compare.surface_locations(_long_for_keys(store, schemas, keys)), keys, "uwi_10", run)
+        gold = compare.surface_locations(_long_for_keys(store, schemas, keys))
+        store.replace_keys(keys, gold, STREAM_LAYER, GOLD_OUT, "uwi_10", run)
     return keys
 
 
