@@ -10,6 +10,7 @@ element between it and the page body.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from html.parser import HTMLParser
 from math import e, log
 
@@ -37,12 +38,18 @@ class _Page(HTMLParser):
     def __init__(self, kept: frozenset[tuple[int, int]] = frozenset()) -> None:
         """``kept`` has the places of elements that are read whatever their names."""
         super().__init__(convert_charrefs=True)
-        self.kept, self.left_out = kept, (0, 0)
-        self.holders: set[tuple[int, int]] = set()  # places of elements left out by name that hold an article
+        self.kept = kept
+        # Places of elements left out by name that hold an article: first the outermost, then those within one, and so on.
+        self.holders: list[set[tuple[int, int]]] = []
+        self.fewest: int | None = None  # elements left out by name around the article that has the fewest
         self.tag, self.parent, self.chars, self.tags, self.link_chars, self.link_tags = ["html"], [-1], [0], [1], [0], [0]
         self.own = [0]
         self.stack: list[tuple[str, int]] = [("html", 0)]
-        self.skipping: list[str] = []
+        self.open = defaultdict(int, html=1)
+        # What is left out: open elements, those of them left out by name (None for others), and how many of each tag.
+        self.skipping: list[tuple[str, tuple[int, int] | None]] = []
+        self.named: list[tuple[int, int]] = []
+        self.hidden: dict[str, int] = defaultdict(int)
         self.links = 0
         self.blocks: list[tuple[int, str]] = []
         self.pieces: list[str] = []
@@ -61,19 +68,45 @@ class _Page(HTMLParser):
         if tag in ("html", "body", "main"):
             return False
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
-        inside = {t for t, _ in self.stack} & {"article", "main"}
-        if self.getpos() in self.kept or tag == "article" and "article" not in inside:
+        in_article = self.open["article"] or self.hidden["article"]
+        if self.getpos() in self.kept or tag == "article" and not in_article:
             return False
+        inside = in_article or self.open["main"] or self.hidden["main"]
         return bool(names & DROPPED_NAMES) or not inside and (tag == "header" or "header" in names)
 
+    def skip(self, tag: str, unwanted: bool) -> None:
+        place = self.getpos() if unwanted and tag not in DROPPED else None
+        self.skipping.append((tag, place))
+        self.hidden[tag] += 1
+        if place:
+            self.named.append(place)
+
+    def unskip(self) -> str:
+        tag, place = self.skipping.pop()
+        self.hidden[tag] -= 1
+        if place:
+            self.named.pop()
+        return tag
+
+    def hold(self) -> None:
+        """Note which elements left out by name hold the article that begins here."""
+        depth = len(self.named)
+        self.fewest = depth if self.fewest is None else min(self.fewest, depth)
+        self.holders.extend(set() for _ in range(depth - len(self.holders)))
+        for level in range(depth - 1, -1, -1):
+            if self.named[level] in self.holders[level]:
+                break  # noted for an earlier article, with all around it
+            self.holders[level].add(self.named[level])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if len(self.skipping) == 1 and self.skipping[0] in CLOSED_BY_NEXT.get(tag, ()):
-            self.skipping.clear()
+        if len(self.skipping) == 1 and self.skipping[0][0] in CLOSED_BY_NEXT.get(tag, ()):
+            self.unskip()
         if self.skipping:
-            if tag == "article" and DROPPED.isdisjoint(self.skipping):
-                self.holders.add(self.left_out)
             if tag not in VOID:
-                self.skipping.append(tag)
+                unwanted = self.unwanted(tag, attrs)
+                if tag == "article" and not unwanted and not any(self.hidden[t] for t in DROPPED):
+                    self.hold()
+                self.skip(tag, unwanted)
             return
         if tag in VOID:
             self.pieces.append(" ")
@@ -82,8 +115,7 @@ class _Page(HTMLParser):
         if self.unwanted(tag, attrs):
             if tag not in INLINE:
                 self.end_block()
-            self.skipping.append(tag)
-            self.left_out = self.getpos()
+            self.skip(tag, True)
             return
         if tag in INLINE:
             self.tags[self.stack[-1][1]] += 1
@@ -91,10 +123,12 @@ class _Page(HTMLParser):
                 self.links += 1
                 self.link_tags[self.stack[-1][1]] += 1
             self.stack.append((tag, self.stack[-1][1]))
+            self.open[tag] += 1
             return
         self.end_block()
         self.close(CLOSED_BY_NEXT.get(tag, ()) or ("p",))
         self.stack.append((tag, len(self.tag)))
+        self.open[tag] += 1
         self.parent.append(self.stack[-2][1])
         self.tag.append(tag)
         for counts, first in ((self.chars, 0), (self.tags, 1), (self.link_chars, 0), (self.link_tags, 0), (self.own, 0)):
@@ -102,13 +136,14 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipping:
-            if tag in self.skipping:
-                while self.skipping.pop() != tag:
+            if self.hidden[tag]:
+                while self.unskip() != tag:
                     pass
                 return
-            if tag in INLINE or not any(t == tag for t, _ in self.stack):
+            if tag in INLINE or not self.open[tag]:
                 return
-            self.skipping.clear()  # left open inside an element that ends here
+            while self.skipping:  # left open inside an element that ends here
+                self.unskip()
         if tag not in VOID:
             if tag not in INLINE:
                 self.end_block()
@@ -116,10 +151,14 @@ class _Page(HTMLParser):
 
     def close(self, tags: tuple[str, ...]) -> None:
         """Close the nearest open element of ``tags``; a paragraph or an inline element only within its own block."""
+        if not (self.open[tags[0]] or self.open[tags[-1]]):
+            return
         for at in range(len(self.stack) - 1, 0, -1):
             name = self.stack[at][0]
             if name in tags:
-                self.links -= sum(t == "a" for t, _ in self.stack[at:])
+                for ended, _ in self.stack[at:]:
+                    self.open[ended] -= 1
+                    self.links -= ended == "a"
                 del self.stack[at:]
                 return
             if name not in INLINE and (tags[0] in INLINE or tags[0] in CLOSED_BY_NEXT):
@@ -182,9 +221,9 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = _read(html)
-    # Articles among comments or teasers stay out, unless the page has no other.
-    while page.holders and "article" not in page.tag:
-        page = _read(html, page.kept | page.holders)
+    # Articles among comments or teasers stay out, unless the page has no other. Then those within the fewest such elements count.
+    if page.fewest and "article" not in page.tag:
+        page = _read(html, frozenset().union(*page.holders[:page.fewest]))
     chosen = _content_nodes(page)
     inside = [False] * len(page.tag)
     for i in range(len(page.tag)):

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import time
 
 from geoconcord.llm import (decontamination, html_text, jaccard_join, language_id, mixing, nearest_vectors, queries,
                             repeats, sharding, url_reputation, warc)
@@ -285,6 +286,22 @@ def test_languages_are_learned_from_distinct_texts(spark, monkeypatch):
     assert sizes == [800]
 
 
+def test_main_text_of_deep_pages():
+    def page(depth, inner):
+        return "<div class=comments>" * depth + inner + "</div>" * depth
+
+    article = lambda word: f"<article>{f'{word} ' * 60}</article>"
+    # The only article of a page counts however many left-out elements hold it, read in time that grows with the page.
+    start = time.monotonic()
+    assert html_text.main_text(page(10_000, article("deep"))) == ("deep " * 60).strip()
+    assert html_text.main_text("<div>" * 10_000 + article("deep") + "</section>" * 10_000) == ("deep " * 60).strip()
+    assert time.monotonic() - start < 5
+    # Of several, those within the fewest such elements; none within a form or a menu.
+    text = html_text.main_text(page(1, article("near") + page(2, article("far"))))
+    assert "near" in text and "far" not in text
+    assert "form" not in html_text.main_text(page(1, f"<form>{article('form')}</form>" + page(1, article("far"))))
+
+
 def test_main_text():
     page = """<html><head><title>t</title><style>p{}</style></head><body class="no-sidebar"><header>Site</header>
       <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie notice">We use cookies</div>
