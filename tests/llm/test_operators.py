@@ -5,11 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-import time
 
 from geoconcord.llm import (decontamination, html_text, jaccard_join, language_id, mixing, nearest_vectors, queries,
                             repeats, sharding, url_reputation, warc)
