@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from geoconcord.functions import geodesy as G
 from geoconcord.functions.text import decimal_text_to_double, normalize_text, sorted_joined, strip_ws, ten_digit_key
 from geoconcord.operators import standardize as st
+from geoconcord.operators.spread import widest_spread
 from geoconcord.operators.standardize import GOLD_VENDORS
 
 VENDOR_ORDER = ("OCC", "ENV", "SP")
@@ -202,22 +203,15 @@ def occ_status_changes(raw: DataFrame) -> DataFrame:
 def duplicate_vendor_keys(long: DataFrame) -> DataFrame:
     """Keys on more than one row within a vendor, with distinct keys, points, names and spread.
 
-    The spread compares distinct points only, so repeated rows add no pairs.
+    The spread is the greatest distance between two points of the key.
     """
     rows = long.where(F.col("uwi_10").isNotNull())
     stats = rows.groupBy("vendor", "uwi_10").agg(
         F.count("*").alias("rows"), F.countDistinct("uwi_14").alias("distinct_uwi_14"),
         F.countDistinct("geom").alias("distinct_points"), F.countDistinct("well_name").alias("distinct_names"),
     ).where(F.col("rows") >= 2)
-    pts = rows.where(F.col("geom").isNotNull()).select("vendor", "uwi_10", "geom").distinct() \
-        .join(stats.select("vendor", "uwi_10").where(F.col("distinct_points") >= 2), ["vendor", "uwi_10"], "left_semi")
-    a, b = pts.alias("a"), pts.alias("b")
-    pairs = a.join(b, (F.col("a.vendor") == F.col("b.vendor")) & (F.col("a.uwi_10") == F.col("b.uwi_10"))
-                   & ((F.col("a.geom.lon") < F.col("b.geom.lon"))
-                      | ((F.col("a.geom.lon") == F.col("b.geom.lon")) & (F.col("a.geom.lat") < F.col("b.geom.lat"))))) \
-        .select(F.col("a.vendor").alias("vendor"), F.col("a.uwi_10").alias("uwi_10"),
-                G.point_distance(F.col("a.geom"), F.col("b.geom")).alias("d"))
-    spread = pairs.groupBy("vendor", "uwi_10").agg(F.max("d").alias("max_spread_m"))
+    pts = rows.where(F.col("geom").isNotNull()).select("vendor", "uwi_10", "geom.lon", "geom.lat")
+    spread = widest_spread(pts, ["vendor", "uwi_10"])
     return stats.join(spread, ["vendor", "uwi_10"], "left").select(
         "vendor", "uwi_10", "rows", "distinct_uwi_14", "distinct_points", "distinct_names",
         F.coalesce("max_spread_m", F.lit(0.0)).alias("max_spread_m"))

@@ -34,7 +34,8 @@ LINKS_PER_TASK = 10_000
 _OFFSETS = list(product((-1, 0, 1), repeat=3))
 
 
-def _ecef(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+def ecef(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+    """Earth-centred x, y and z in metres."""
     a = G.WGS84_A
     f = 1.0 / G.WGS84_INV_F
     e2 = f * (2.0 - f)
@@ -45,7 +46,7 @@ def _ecef(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
 
 def with_cell(df: DataFrame, lon: str, lat: str, radius_m: float, name: str = "_cell") -> DataFrame:
     """Add the grid cube (struct of three longs) of a point for joins within ``radius_m``."""
-    x, y, z = _ecef(F.col(lon), F.col(lat))
+    x, y, z = ecef(F.col(lon), F.col(lat))
     r = float(radius_m)
     return df.withColumn(name, F.struct(F.floor(x / r).alias("i"), F.floor(y / r).alias("j"), F.floor(z / r).alias("k")))
 

@@ -17,6 +17,7 @@ from geoconcord.functions import geodesy as G
 from geoconcord.functions.cleaning import clean_sentinels, parse_dates, python_float_text, surrogate_key
 from geoconcord.functions.text import ten_digit_key
 from geoconcord.operators.quantiles import lower_quantile, null_safe_join
+from geoconcord.operators.spread import widest_spread
 
 # Output column -> nested field, in table order (the id comes first).
 FLAT_FIELDS = [
@@ -203,16 +204,11 @@ def repo_overlap(table: DataFrame) -> DataFrame:
 
 
 def repo_location_conflicts(table: DataFrame, max_m: float = 100.0) -> DataFrame:
-    """Keys whose stored surface points lie more than ``max_m`` apart; distinct points are compared."""
+    """Keys whose stored surface points lie more than ``max_m`` apart."""
     rows = _keyed(table).where(G.valid_coordinates("surface_lon", "surface_lat"))
     stats = rows.groupBy("uwi_10").agg(F.countDistinct("repo_id").alias("repos"), F.count("*").alias("points"))
-    pts = rows.select("uwi_10", F.col("surface_lon").alias("lon"), F.col("surface_lat").alias("lat")).distinct()
-    a, b = pts.alias("a"), pts.alias("b")
-    pairs = a.join(b, (F.col("a.uwi_10") == F.col("b.uwi_10"))
-                   & ((F.col("a.lon") < F.col("b.lon")) | ((F.col("a.lon") == F.col("b.lon")) & (F.col("a.lat") < F.col("b.lat"))))) \
-        .select(F.col("a.uwi_10").alias("uwi_10"),
-                G.vincenty_distance("a.lon", "a.lat", "b.lon", "b.lat").alias("d"))
-    spread = pairs.groupBy("uwi_10").agg(F.max("d").alias("max_spread_m")).where(F.col("max_spread_m") > max_m)
+    pts = rows.select("uwi_10", F.col("surface_lon").alias("lon"), F.col("surface_lat").alias("lat"))
+    spread = widest_spread(pts, ["uwi_10"]).where(F.col("max_spread_m") > max_m)
     return stats.join(spread, "uwi_10", "inner").select("uwi_10", "repos", "points", "max_spread_m")
 
 
