@@ -15,7 +15,6 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,11 @@ from geoconcord.llm.wordhash import shingle_hashes, word_hashes
 TERM_WORDS = 2
 UNIT_WORDS = 48  # items are indexed in units of so many words at most
 PASSAGE_WORDS = 96  # so that one of two overlapping passages holds a whole unit
+STRIDE_WORDS = PASSAGE_WORDS // 2
+STRIDES_AT_ONCE = 64
 BLOCK_UNITS = 16
 K1, B = 1.2, 0.75
+CHARS_PER_INDEX = 16 << 20  # about 3 million words, for which an index takes some 150 MB
 LEAKS = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -42,13 +44,21 @@ def split_answer(text: Column) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Postings of the items' terms with each term's greatest weight in every block of units."""
+    """Postings of the items' terms with each term's greatest weight in every block of units that holds it.
+
+    All postings lie in one array, term after term, and so do the blocks' weights, so that the
+    index grows with the items' words: it takes about 50 bytes a word.
+    """
 
     items: list[int]
     parts: list[tuple[np.ndarray, np.ndarray]]
     unit_item: np.ndarray
     terms: np.ndarray
-    postings: list[tuple[list[int], list[float]]]
+    first_posting: np.ndarray  # by term, with one more at the end
+    units: np.ndarray
+    weights: np.ndarray
+    first_block: np.ndarray  # by term, with one more at the end
+    blocks: np.ndarray
     block_most: np.ndarray
     short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: items too short to score, and their hashes
 
@@ -70,36 +80,45 @@ class ItemIndex:
                 unit_item.append(len(items))
             items.append(item)
             parts.append((q, a))
-        vocabulary, unit_of, counts = np.zeros(0, np.uint64), [], []
-        if units:
-            vocabulary = np.unique(np.concatenate(units))
-            unit_of = [np.unique(np.searchsorted(vocabulary, u), return_counts=True) for u in units]
-        df = np.zeros(len(vocabulary))
-        for terms, _ in unit_of:
-            df[terms] += 1
-        idf = np.log1p((len(units) - df + 0.5) / (df + 0.5))
-        mean = np.mean([len(u) for u in units]) if units else 1.0
-        postings: list[tuple[list[int], list[float]]] = [([], []) for _ in vocabulary]
-        most = np.zeros((len(vocabulary), -(-max(1, len(units)) // BLOCK_UNITS)), np.float32)
-        for u, (terms, counts) in enumerate(unit_of):
-            weight = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(units[u]) / mean))
-            weight /= weight.sum()
-            np.maximum.at(most, (terms, u // BLOCK_UNITS), weight.astype(np.float32))
-            for t, x in zip(terms, weight):
-                postings[t][0].append(u)
-                postings[t][1].append(float(x))
         whole = {n: (np.array([i for i, _ in found]), np.array([h for _, h in found], np.uint64)) for n, found in short.items()}
-        return cls(items, parts, np.array(unit_item, int), vocabulary, postings, most, whole)
+        return cls(items, parts, np.array(unit_item, int), *cls._postings(units), whole)
+
+    @staticmethod
+    def _postings(units: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The vocabulary, and postings and block weights by term, of units given by their terms' hashes."""
+        lengths = np.array([len(u) for u in units], int)
+        vocabulary, term = np.unique(np.concatenate([*units, np.zeros(0, np.uint64)]), return_inverse=True)
+        # Sorted by term, then unit.
+        pairs, counts = np.unique(term * max(1, len(units)) + np.repeat(np.arange(len(units)), lengths), return_counts=True)
+        term, unit = np.divmod(pairs, max(1, len(units)))
+        df = np.bincount(term, minlength=len(vocabulary))
+        idf = np.log1p((len(units) - df + 0.5) / (df + 0.5))
+        relative = lengths / max(1.0, lengths.mean()) if units else lengths
+        weight = idf[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative[unit]))
+        weight /= np.bincount(unit, weight, minlength=len(units))[unit]
+        block = unit // BLOCK_UNITS
+        starts = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        most = np.maximum.reduceat(weight, starts) if len(starts) else weight
+        every = np.arange(len(vocabulary) + 1)
+        return (vocabulary, np.searchsorted(term, every), unit.astype(np.int32), weight,
+                np.searchsorted(term[starts], every), block[starts].astype(np.int32), most)
+
+    def postings(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        """The units that hold a term, in order, and its weight in each."""
+        own = slice(self.first_posting[term], self.first_posting[term + 1])
+        return self.units[own], self.weights[own]
 
     def search(self, terms: np.ndarray, threshold: float) -> dict[int, float]:
         """All units whose score for a passage, given by its distinct term numbers, reaches the threshold."""
         found = {}
-        cursors = [[self.postings[t][0][0], 0, t, float(self.block_most[t].max())] for t in terms]
+        end = len(self.unit_item)
+        held = [(*(a.tolist() for a in self.postings(t)), self._most_by_block(t)) for t in terms]
+        cursors = [[units[0], 0, i, max(most.values())] for i, (units, _, most) in enumerate(held)]
 
         def forward(cursor: list, unit: int) -> None:
-            units = self.postings[cursor[2]][0]
+            units = held[cursor[2]][0]
             cursor[1] = bisect_left(units, unit, cursor[1])
-            cursor[0] = units[cursor[1]] if cursor[1] < len(units) else len(self.unit_item)
+            cursor[0] = units[cursor[1]] if cursor[1] < len(units) else end
 
         while cursors:
             cursors.sort()
@@ -109,25 +128,48 @@ class ItemIndex:
                 if bound >= threshold:
                     pivot = i
                     break
-            if pivot < 0 or (unit := cursors[pivot][0]) == len(self.unit_item):
+            if pivot < 0 or (unit := cursors[pivot][0]) == end:
                 break
             while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == unit:
                 pivot += 1
             block = unit // BLOCK_UNITS
             ahead = cursors[:pivot + 1]
-            if sum(float(self.block_most[c[2], block]) for c in ahead) < threshold:
-                beyond = cursors[pivot + 1][0] if pivot + 1 < len(cursors) else len(self.unit_item)
+            if sum(held[c[2]][2].get(block, 0.0) for c in ahead) < threshold:
+                beyond = cursors[pivot + 1][0] if pivot + 1 < len(cursors) else end
                 unit = min((block + 1) * BLOCK_UNITS, beyond)
             elif ahead[0][0] == unit:
-                score = sum(self.postings[c[2]][1][c[1]] for c in ahead)
+                score = sum(held[c[2]][1][c[1]] for c in ahead)
                 if score >= threshold:
                     found[unit] = score
                 unit += 1
             for cursor in ahead:
                 forward(cursor, unit)
-            cursors = [c for c in cursors if c[0] < len(self.unit_item)]
+            cursors = [c for c in cursors if c[0] < end]
         return found
 
+    def _most_by_block(self, term: int) -> dict[int, float]:
+        own = slice(self.first_block[term], self.first_block[term + 1])
+        return dict(zip(self.blocks[own].tolist(), self.block_most[own].tolist()))
+
+    def _possible(self, place: np.ndarray, known: np.ndarray, passages: int, threshold: float) -> Iterator[int]:
+        """The passages in which some block's bound reaches the threshold; ``known`` are the words where terms start.
+
+        A passage is two neighbouring strides of words. Strides are bounded a few at a
+        time, so a very long text takes no more memory than a short one.
+        """
+        stride = known // STRIDE_WORDS
+        n_blocks = -(-len(self.unit_item) // BLOCK_UNITS)
+        for at in range(0, passages, STRIDES_AT_ONCE):
+            low, high = np.searchsorted(stride, [at, at + STRIDES_AT_ONCE + 1])
+            starts, ends = self.first_block[place[low:high]], self.first_block[place[low:high] + 1]
+            n = ends - starts
+            entry = np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum())
+            cell = np.repeat(stride[low:high] - at, n) * n_blocks + self.blocks[entry]
+            bound = np.bincount(cell, self.block_most[entry], (STRIDES_AT_ONCE + 1) * n_blocks).reshape(-1, n_blocks)
+            # The margin keeps the bound a bound, in whatever order weights are added up.
+            found = np.flatnonzero((bound[:-1] + bound[1:]).max(axis=1) >= threshold - 1e-9) + at
+            yield from found[found < passages].tolist()
+
     def leaks(self, text: str | None, threshold: float, overlap: float, width: int) -> list[tuple]:
         """The leaked items of one document: number, score, and overlap of question and answer."""
         if not text or not self.items and not self.short:
@@ -144,14 +186,10 @@ class ItemIndex:
         if not len(known):
             return []
         place = place[known]
-        total = np.zeros((len(known) + 1, self.block_most.shape[1]), np.float32)
-        np.cumsum(self.block_most[place], axis=0, out=total[1:])
-        starts = np.arange(0, max(1, len(words) - PASSAGE_WORDS // 2), PASSAGE_WORDS // 2)
+        starts = np.arange(0, max(1, len(words) - STRIDE_WORDS), STRIDE_WORDS)
         first, last = np.searchsorted(known, starts), np.searchsorted(known, starts + PASSAGE_WORDS)
-        # Running sums of many small numbers lose a little; the margin keeps the bound a bound.
-        possible = np.flatnonzero((total[last] - total[first]).max(axis=1) >= threshold - 1e-3 - 1e-6 * len(known))
         best: dict[int, float] = {}
-        for p in possible:
+        for p in self._possible(place, known, len(starts), threshold):
             for unit, score in self.search(np.unique(place[first[p]:last[p]]), threshold).items():
                 item = int(self.unit_item[unit])
                 best[item] = max(score, best.get(item, 0.0))
@@ -197,26 +235,33 @@ def _in_order(part: np.ndarray, words: np.ndarray, least: float) -> float:
     return best / n if best >= least * n else 0.0
 
 
-def _indexes(items: DataFrame, min_words: int, items_per_index: int) -> Iterator[ItemIndex]:
-    rows = ((r[0], r[1], r[2]) for r in items.select("item_id", "question", "answer").toLocalIterator())
-    while block := list(islice(rows, items_per_index)):
-        yield ItemIndex.build(block, min_words)
+def _indexes(items: DataFrame, min_words: int, chars_per_index: int) -> Iterator[ItemIndex]:
+    held, chars = [], 0
+    for item, question, answer in items.select("item_id", "question", "answer").toLocalIterator():
+        size = len(question or "") + len(answer or "")
+        if held and chars + size > chars_per_index:
+            yield ItemIndex.build(held, min_words)
+            held, chars = [], 0
+        held.append((item, question, answer))
+        chars += size
+    if held:
+        yield ItemIndex.build(held, min_words)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text",
                threshold: float = 0.5, overlap: float = 0.8, width: int = 5, min_words: int = 8,
-               items_per_index: int = 5000) -> DataFrame:
+               chars_per_index: int = CHARS_PER_INDEX) -> DataFrame:
     """One row per document and leaked item: the id, ``item_id``, ``score`` and both overlaps.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Items of fewer than
     ``min_words`` words could be alike by chance, so a document must hold all
     their words in one run; those without any word are left out. Null and empty
-    documents hold no item. Each index covers at most
-    ``items_per_index`` items, which bounds what is sent to the executors; more
-    items mean more passes over the documents.
+    documents hold no item. Each index covers items of
+    ``chars_per_index`` characters together (or one longer item), which bounds what
+    is sent to the executors; more text means more passes over the documents.
     """
     out = None
-    for index in _indexes(items, min_words, items_per_index):
+    for index in _indexes(items, min_words, chars_per_index):
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [(key.as_py(), *leak) for key, doc in zip(batch.column(0), batch.column(1))
@@ -234,9 +279,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame, text: str = "text", threshold: float = 0.5, overlap: float = 0.8,
-                width: int = 5, min_words: int = 8, items_per_index: int = 5000) -> DataFrame:
+                width: int = 5, min_words: int = 8, chars_per_index: int = CHARS_PER_INDEX) -> DataFrame:
     """The documents that hold no item, with all their columns; decided as in :func:`find_leaks`."""
-    for index in _indexes(items, min_words, items_per_index):
+    for index in _indexes(items, min_words, chars_per_index):
         def keep(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([not index.leaks(doc.as_py(), threshold, overlap, width)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 import time
@@ -135,10 +136,10 @@ def test_leaks_are_found_and_clean_documents_kept(spark):
              f"{item(1)} {_words(rng, 9)} {item(2)}", " ".join(sorted(item(4).split()))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     table = spark.createDataFrame(items, "item_id long, question string, answer string")
-    for per_index in (7, 5000):
-        found = decontamination.find_leaks(docs, table, items_per_index=per_index).collect()
+    for per_index in (700, 1 << 20):
+        found = decontamination.find_leaks(docs, table, chars_per_index=per_index).collect()
         assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 3), (1, 5), (6, 1), (6, 2)]
-        assert sorted(r.doc_id for r in decontamination.drop_leaked(docs, table, items_per_index=per_index).collect()) == [2, 3, 4, 5, 7]
+        assert sorted(r.doc_id for r in decontamination.drop_leaked(docs, table, chars_per_index=per_index).collect()) == [2, 3, 4, 5, 7]
 
 
 def test_leaks_with_a_changed_word_in_a_short_answer_are_found():
@@ -169,11 +170,11 @@ def test_block_bounds_miss_no_item():
     index = decontamination.ItemIndex.build(rows, 8)
     hits = 0
     for unit in range(40):
-        own = [t for t, (units, _) in enumerate(index.postings) if unit in units]
+        own = [t for t in range(len(index.terms)) if unit in index.postings(t)[0]]
         terms = np.unique(rng.sample(own, len(own) * 5 // 8) + rng.choices(range(len(index.terms)), k=25))
         total = defaultdict(float)
         for t in terms:
-            for other, weight in zip(*index.postings[t]):
+            for other, weight in zip(*index.postings(t)):
                 total[other] += weight
         expected = sorted(u for u, s in total.items() if s >= 0.5)
         assert sorted(index.search(terms, 0.5)) == expected
@@ -181,6 +182,15 @@ def test_block_bounds_miss_no_item():
     assert hits >= 20
 
 
+def test_index_grows_with_the_words_of_its_items():
+    rng = np.random.default_rng(5)
+    words = np.array([f"w{i}" for i in range(3000)])
+    held = lambda n: len(pickle.dumps(decontamination.ItemIndex.build(
+        [(i, " ".join(rng.choice(words, 480)), "") for i in range(n)], 8)))
+    small, large = held(100), held(800)
+    assert large < 9 * small and large < 60 * 800 * 480
+
+
 def test_archives_keep_every_payload_once(spark, scratch):
     long = "<p>" + "x\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(3, "http://a/ b\n", long), (1, "http://c", long), (2, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "é" * 60)]
