@@ -2,8 +2,9 @@
 
 The first record of a payload, by id, is written as a ``response``; later ones
 become ``revisit`` records that name it. Only digests and ids are compared to
-find them. Archives are gzipped text files written and committed by Spark, each
-record closed by the two line breaks that the format asks for.
+find them. Each record is a gzip member of its own, as the format advises, so that a
+reader who knows its place in the file needs no other record. Spark writes and
+commits the files and names them; other tools call their content ``.warc.gz``.
 """
 
 from __future__ import annotations
@@ -24,26 +25,38 @@ RECORD_COLUMNS = "record_id string, record_type string, uri string, warc_date st
 _ARROW = pa.schema([(c, pa.int64() if c == "payload_bytes" else pa.string())
                     for c in (part.split()[0] for part in RECORD_COLUMNS.split(", "))])
 _BATCH_BYTES = 8 << 20
+_REVISIT_BYTES = 120  # of a revisit's ids and digest
+_MEMBER_BYTES = (1 << 24) - 1
 
 
-def resolve_revisits(records: DataFrame, min_bytes: int = 100) -> DataFrame:
+def resolve_revisits(records: DataFrame, min_bytes: int = 100, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Add digest, size and, for repeated payloads, the record that holds the payload.
 
     ``records`` has ``record_id``, ``uri`` and ``payload``; a null payload counts
     as empty. Adds ``payload_digest``, ``payload_bytes``, and ``original_id`` and
     ``original_uri``, which are null unless a payload of at least ``min_bytes``
     also belongs to a record with a smaller id. Rows that repeat the id of the
-    original stay responses. Other columns are dropped.
+    original stay responses, as do rows without an id. Other columns are dropped.
+
+    Repeats are found among headers alone (id, address, digest and size), so
+    payloads aren't shuffled for it. Revisits of up to ``broadcast_bytes`` together are
+    then sent to where the payloads are read; only if there are more do payloads move, by id.
     """
     payload = F.coalesce(F.col("payload"), F.lit(""))
     full = records.select("record_id", "uri", payload.alias("payload"), F.sha2(payload, 256).alias("payload_digest"),
                           F.octet_length(payload).cast("long").alias("payload_bytes"))
-    originals = full.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
-        F.min(F.struct("record_id", "uri")).alias("_original"), F.count("*").alias("_n")).where("_n > 1")
-    later = F.col("record_id") != F.col("_original.record_id")
-    return full.join(originals, "payload_digest", "left") \
-        .withColumn("original_id", F.when(later, F.col("_original.record_id"))) \
-        .withColumn("original_uri", F.when(later, F.col("_original.uri"))).drop("_original", "_n")
+    headers = full.where((F.col("payload_bytes") >= min_bytes) & F.col("record_id").isNotNull()).drop("payload") \
+        .checkpoint()
+    originals = headers.groupBy("payload_digest").agg(
+        F.min(F.struct("record_id", "uri")).alias("original"), F.max("record_id").alias("last")) \
+        .where("last != original.record_id")
+    revisits = headers.join(originals, "payload_digest").where("record_id != original.record_id").select(
+        "record_id", "payload_digest", F.col("original.record_id").alias("original_id"),
+        F.col("original.uri").alias("original_uri")).distinct().checkpoint()
+    size = revisits.agg(F.sum(F.octet_length(F.coalesce("original_uri", F.lit(""))) + _REVISIT_BYTES)).first()[0]
+    if (size or 0) <= broadcast_bytes:
+        revisits = F.broadcast(revisits)
+    return full.join(revisits, ["record_id", "payload_digest"], "left")
 
 
 def _header(name: str, value: Column) -> Column:
@@ -52,6 +65,25 @@ def _header(name: str, value: Column) -> Column:
                       F.lit(""))
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte.
+
+    A member ends with the size of its content, lowest byte first. Below 16 MB the last
+    byte is zero, which the text writer adds as its line end. Larger records take several members.
+    """
+    for batch in batches:
+        rows, size = [], 0
+        for record in batch.column(0):
+            data = record.as_py()
+            rows.append(b"".join(gzip.compress(data[at:at + _MEMBER_BYTES], 6, mtime=0)
+                                 for at in range(0, len(data), _MEMBER_BYTES))[:-1])
+            size += len(rows[-1])
+            if size > _BATCH_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["member"])
+                rows, size = [], 0
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["member"])
+
+
 def write_archives(resolved: DataFrame, path: str, warc_date: str, records_per_file: int = 2000) -> None:
     """Write resolved records as gzipped WARC files below ``path``, a new folder."""
     urn = lambda c: F.concat(F.lit(f"<{URN}"), F.col(c).cast("string"), F.lit(">"))
@@ -68,8 +100,9 @@ def write_archives(resolved: DataFrame, path: str, warc_date: str, records_per_f
         _header("WARC-Refers-To", urn("original_id")), _header("WARC-Refers-To-Target-URI", F.col("original_uri")),
         F.lit(f"Content-Type: application/http;msgtype=response{CRLF}Content-Length: "),
         (F.octet_length(http) + F.octet_length(body)).cast("string"), F.lit(CRLF * 2))
-    resolved.select(F.concat(head, http, body).alias("value")).write.option("lineSep", CRLF * 2) \
-        .option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
+    resolved.select(F.concat(head, http, body, F.lit(CRLF * 2)).cast("binary").alias("record")).mapInArrow(_members, "member binary") \
+        .select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\0") \
+        .option("compression", "none").option("maxRecordsPerFile", records_per_file).text(path)
 
 
 def _headers(stream: io.BufferedReader) -> dict[str, str]:
@@ -94,7 +127,7 @@ def _records(content: bytes, with_payload: bool) -> Iterator[dict]:
         http = _headers(block)
         revisit, payload = head["warc-type"] == "revisit", block.read()
         yield {
-            "record_id": ident(head["warc-record-id"]), "record_type": head["warc-type"],
+            "record_id": ident(head.get("warc-record-id")), "record_type": head["warc-type"],
             "uri": head.get("warc-target-uri"), "warc_date": head.get("warc-date"),
             "payload_digest": head["warc-payload-digest"].rpartition(":")[2] if revisit
             else hashlib.sha256(payload).hexdigest(),
@@ -121,7 +154,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(parse, RECORD_COLUMNS)
 
 

@@ -7,7 +7,9 @@ import pickle
 import random
 import re
 import time
+import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -191,11 +193,12 @@ def test_index_grows_with_the_words_of_its_items():
     assert large < 9 * small and large < 60 * 800 * 480
 
 
-def test_archives_keep_every_payload_once(spark, scratch):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_archives_keep_every_payload_once(spark, scratch, broadcast_bytes):
     long = "<p>" + "x\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(3, "http://a/ b\n", long), (1, "http://c", long), (2, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "é" * 60)]
     pages = spark.createDataFrame(rows, "record_id long, uri string, payload string")
-    warc.write_archives(warc.resolve_revisits(pages), f"{scratch}/w", "2024-01-01T00:00:00Z")
+    warc.write_archives(warc.resolve_revisits(pages, broadcast_bytes=broadcast_bytes), f"{scratch}/w", "2024-01-01T00:00:00Z")
     records = warc.read_archives(spark, f"{scratch}/w")
     got = {int(r.record_id): r for r in warc.restore_payloads(records).collect()}
     assert {i: r.payload for i, r in got.items()} == {i: p or "" for i, _, p in rows}
@@ -204,6 +207,21 @@ def test_archives_keep_every_payload_once(spark, scratch):
                for r in got.values())
 
 
+def test_every_record_can_be_unpacked_alone(spark, scratch):
+    texts = ["", "one", "more than 16 MB " * 1_100_000, "é" * 400]
+    pages = spark.createDataFrame(list(enumerate(texts)), "record_id long, payload string").selectExpr("*", "'u' uri")
+    warc.write_archives(warc.resolve_revisits(pages.coalesce(1)), f"{scratch}/w", "2024-01-01T00:00:00Z")
+    content = b"".join(path.read_bytes() for path in Path(f"{scratch}/w").glob("part-*"))
+    members = []
+    while content:
+        unpack = zlib.decompressobj(wbits=31)
+        members.append(unpack.decompress(content))
+        assert unpack.eof
+        content = unpack.unused_data
+    assert sum(m.startswith(b"WARC/1.1") for m in members) == len(texts) < len(members)
+    assert {r.payload for r in warc.read_archives(spark, f"{scratch}/w").collect()} == set(texts)
+
+
 def test_url_parts_rules_and_reputation(spark):
     rows = [(0, "HTTP://A.Example.NET/en/x?q"), (1, "http://example.net/de"), (2, "x://b.org/fr/"), (3, None), (4, "none"), (5, "x://net")]
     rows += [(10 + i, f"http://bad.example.com/{i}") for i in range(60)] + [(100 + i, f"http://good{i % 9}.fine.com/") for i in range(90)]
