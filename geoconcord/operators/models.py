@@ -73,23 +73,27 @@ def disagreement_risk_model(long: DataFrame, train_share: float = 0.8) -> DataFr
 
 
 def location_anomaly_scores(long: DataFrame) -> DataFrame:
-    """Per vendor point of a compared well: distance-based and county-based robust z-scores."""
+    """Per vendor point of a compared well: distance-based and county-based robust z-scores.
+
+    Each step's medians need those of the step before; its narrow rows are kept
+    in between, so that the feeds are read and compared once.
+    """
     wells = compared_wells(long, ("county",))
     rows = wells.select("uwi_10", F.inline(F.array(*[F.struct(
         F.lit(v).alias("vendor"), F.col(f"geom_{v}").alias("p"), F.col(f"county_{v}").alias("county"),
         F.least(*[clean_distance(c) for c in _pair_columns(v)]).alias("d")) for v in GOLD_VENDORS])))
     rows = rows.where(F.col("p").isNotNull()).select(
         "uwi_10", "vendor", normalize_text("county").alias("county"),
-        F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"), F.col("d").alias("nearest_other_m"))
+        F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"), F.col("d").alias("nearest_other_m")).checkpoint()
     med_d = lower_quantile(rows, ["vendor"], "nearest_other_m", 0.5, "med_d")
     rows = null_safe_join(rows, med_d, ["vendor"])
-    rows = rows.withColumn("abs_dev", F.abs(F.col("nearest_other_m") - F.col("med_d")))
+    rows = rows.withColumn("abs_dev", F.abs(F.col("nearest_other_m") - F.col("med_d"))).checkpoint()
     mad_d = lower_quantile(rows, ["vendor"], "abs_dev", 0.5, "mad_d")
     med_lat = lower_quantile(rows, ["county"], "lat", 0.5, "med_lat")
     med_lon = lower_quantile(rows, ["county"], "lon", 0.5, "med_lon")
     rows = null_safe_join(null_safe_join(null_safe_join(rows, mad_d, ["vendor"]), med_lat, ["county"]),
                           med_lon, ["county"])
-    rows = rows.withColumn("county_offset_m", G.vincenty_distance("lon", "lat", "med_lon", "med_lat"))
+    rows = rows.withColumn("county_offset_m", G.vincenty_distance("lon", "lat", "med_lon", "med_lat")).checkpoint()
     med_off = lower_quantile(rows, ["county"], "county_offset_m", 0.5, "med_off")
     rows = null_safe_join(rows, med_off, ["county"])
     z_pair = F.try_divide(F.col("nearest_other_m") - F.col("med_d"), 1.4826 * F.col("mad_d"))
