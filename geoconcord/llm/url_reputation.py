@@ -10,11 +10,13 @@ share of bad pages is above the cutoff. Explicit rules go first.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Public suffixes of two labels; every other suffix is the last label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+# Common public suffixes of several labels; every other suffix is the last label.
+LONG_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
 # What str.split() splits at.
 _SPACE = r"[\x09-\x0d\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -40,12 +42,18 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _suffix_and_domain(host: Column) -> tuple[Column, Column]:
+def _suffix_and_domain(host: Column, suffixes: Collection[str]) -> tuple[Column, Column]:
+    """The longest listed suffix of the host, else its last label, and that with one more label."""
     labels = F.regexp_replace(host, r":\d*$", "")
-    two = F.substring_index(labels, ".", -2)
-    long = two.isin(*TWO_LABEL_SUFFIXES)
-    return F.when(long, two).otherwise(F.substring_index(labels, ".", -1)), \
-        F.when(long, F.substring_index(labels, ".", -3)).otherwise(two)
+    last = lambda n: F.substring_index(labels, ".", -n)
+    by_length: dict[int, list[str]] = {}
+    for listed in suffixes:
+        by_length.setdefault(listed.count(".") + 1, []).append(listed)
+    suffix, domain = last(1), last(2)
+    for n, listed in sorted(by_length.items()):
+        found = last(n).isin(*listed)
+        suffix, domain = F.when(found, last(n)).otherwise(suffix), F.when(found, last(n + 1)).otherwise(domain)
+    return suffix, domain
 
 
 def _posterior(groups: DataFrame, prior: Column) -> DataFrame:
@@ -65,14 +73,15 @@ def _posterior(groups: DataFrame, prior: Column) -> DataFrame:
         .withColumn("_b", (1 - F.col("_prior")) * strength + F.col("seen") - F.col("bad"))
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, z: float = 1.645, suffixes: Collection[str] = LONG_SUFFIXES) -> DataFrame:
     """One row per host: outcomes ``seen`` and ``bad``, posterior mean ``bad_rate`` and its lower bound.
 
     ``outcomes`` has ``host`` and ``bad`` (true, false or null where a page is
     not labelled). A host without labelled pages gets its domain's estimate.
-    The bound is the mean less ``z`` posterior standard deviations.
+    The bound is the mean less ``z`` posterior standard deviations. ``suffixes``
+    lists the suffixes of several labels under which domains are registered, in lower case.
     """
-    suffix, domain = _suffix_and_domain(F.col("host"))
+    suffix, domain = _suffix_and_domain(F.col("host"), suffixes)
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("seen"),
                                          F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")) \
         .withColumn("suffix", suffix).withColumn("domain", domain)
@@ -112,17 +121,18 @@ def outcomes_by_text(pages: DataFrame, labelled: DataFrame, id_column: str = "pa
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], id_column: str = "page_id",
-               url: str = "url", cutoff: float = 0.5) -> DataFrame:
+               url: str = "url", cutoff: float = 0.5, suffixes: Collection[str] = LONG_SUFFIXES) -> DataFrame:
     """Allow or block every page by the longest rule that covers it, else by its host's reputation.
 
     ``rules`` maps a rule to ``allow`` or ``block``. ``outcomes`` has the page's
     id and ``bad``; an id should be labelled once. Null urls and urls without
     ``://`` share the empty host. Returns the id, ``host``, ``path``, ``rule``,
-    ``verdict`` and the host's ``bad_rate`` and ``bad_rate_at_least``.
+    ``verdict`` and the host's ``bad_rate`` and ``bad_rate_at_least``. ``suffixes``
+    is as in :func:`host_reputation`.
     """
     parts = pages.select(F.col(id_column), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     labelled = parts.select(id_column, "host").join(outcomes.select(id_column, "bad"), id_column, "left")
-    judged = parts.join(host_reputation(labelled), "host")
+    judged = parts.join(host_reputation(labelled, suffixes=suffixes), "host")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None)
     by_host = F.when(F.col("bad_rate_at_least") > cutoff, "block").otherwise("allow")

@@ -236,6 +236,14 @@ def test_url_parts_rules_and_reputation(spark):
     assert {got[i].verdict for i in range(10, 70)} == {"block"} and {got[i].verdict for i in range(100, 190)} == {"allow"}
 
 
+def test_domains_are_registered_under_the_longest_listed_suffix(spark):
+    expected = {"a.b.c.uk": ("uk", "c.uk"), "a.b.co.uk:80": ("co.uk", "b.co.uk"), "x.y.city.co.uk": ("city.co.uk", "y.city.co.uk"),
+                "co.uk": ("co.uk", "co.uk"), "host": ("host", "host"), "": ("", "")}
+    outcomes = spark.createDataFrame([(h, None) for h in expected], "host string, bad boolean")
+    got = url_reputation.host_reputation(outcomes, suffixes=["co.uk", "city.co.uk"]).collect()
+    assert {r.host: (r.suffix, r.domain) for r in got} == expected
+
+
 def test_pages_are_judged_by_the_labels_of_their_own_texts(spark, scratch):
     rng = random.Random(9)
     texts = [_words(rng, 40) for _ in range(80)]
