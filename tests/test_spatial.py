@@ -37,6 +37,28 @@ def test_pairs_within_matches_brute_force(spark):
     assert got == want and ("am1", "am2") in got
 
 
+def test_pairs_within_of_a_stored_table_are_not_broadcast(spark, scratch):
+    spark.createDataFrame(_points(), "k string, lon double, lat double").write.parquet(f"{scratch}/points")
+    df = spark.read.parquet(f"{scratch}/points")
+    pairs = spatial.pairs_within(df, df, 200.0)
+    assert pairs.where("a_k < b_k").count() > 12
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("radius", [0.0, 2.0, 27.0])
+def test_pairs_within_finds_points_across_cube_faces(spark, radius):
+    """Neighbours at every offset around the radius, near the equator, the poles and the antimeridian."""
+    rnd = random.Random(8)
+    pts = []
+    for lon, lat in [(0.0, 0.0), (179.9999999, 0.0), (-97.3, 35.2), (45.0, 89.9999), (10.0, -60.0)]:
+        pts += [(f"{len(pts) + i:04d}", lon + rnd.uniform(-4e-4, 4e-4), min(lat + rnd.uniform(-4e-4, 4e-4), 90.0)) for i in range(40)]
+    pts += [(f"x{p[0]}", *p[1:]) for p in pts[::9]]
+    df = spark.createDataFrame(pts, "k string, lon double, lat double")
+    got = [(r.a_k, r.b_k) for r in spatial.pairs_within(df, df, radius).where("a_k < b_k").collect()]
+    want = [(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and _dist(a, b) <= radius]
+    assert sorted(got) == sorted(want) and want
+
+
 def test_nearest_other_matches_brute_force(spark):
     pts = _points()
     df = spark.createDataFrame(pts, "uwi_10 string, lon double, lat double")
