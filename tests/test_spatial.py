@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from geo_oracle import python_vincenty
 from geoconcord.operators import spatial
@@ -108,3 +109,16 @@ def test_components_of_chains_and_stars_take_the_smallest_label(spark, links_per
                                          spark.createDataFrame(edges, "src string, dst string"), links_per_task)
     expected = {n: "c000" for n in chain} | {n: "s000" for n in [*star, "key:1"]} | {"alone": "alone"}
     assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+
+
+def test_identity_groups_link_by_key_or_place_without_broadcasting_records(spark):
+    rows = [("OCC", "1", "1000000001", "A", 1.0, 40.0), ("ENV", "1", "1000000001", "B", 2.0, 40.0),
+            ("SP", "1", None, "B", 2.0001, 40.0), ("SP", "2", None, "C", 2.0001, 40.0), ("OCC", "2", None, None, None, None)]
+    long = spark.createDataFrame(rows, "vendor string, source_key string, uwi_10 string, lease string, lon double, lat double") \
+        .withColumn("geom", F.when(F.col("lon").isNotNull(), F.struct("lon", "lat")))
+    groups = spatial.well_identity_groups(long, F.col("lease"))
+    assert {(r.vendor, r.source_key): (r.group_id, r.group_size) for r in groups.collect()} == {
+        ("OCC", "1"): ("ENV:1", 3), ("ENV", "1"): ("ENV:1", 3), ("SP", "1"): ("ENV:1", 3), ("SP", "2"): ("SP:2", 1), ("OCC", "2"): ("OCC:2", 1)}
+    plan = groups._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("SortMergeJoin [node" in line and "LeftSemi" in line for line in plan)
+    assert any("SortMergeJoin [node" in line and "Inner" in line for line in plan)
