@@ -38,7 +38,7 @@ def master_headers(long: DataFrame, groups: DataFrame) -> DataFrame:
     ``source_key``; each column is the first non-null value in that order.
     """
     order = [F.col("vendor"), F.col("uwi_14").isNull(), F.col("uwi_14"), F.col("source_key")]
-    records = null_safe_join(long, groups, ["vendor", "source_key"], "inner")
+    records = null_safe_join(long.hint("merge"), groups, ["vendor", "source_key"], "inner")
     merged = records.groupBy("group_id").agg(
         F.max("group_size").cast("long").alias("records"),
         F.array_join(F.array_sort(F.collect_set("vendor")), "+").alias("vendors"),

@@ -39,6 +39,16 @@ def test_master_header_takes_the_first_value_of_each_column(spark):
     assert tuple(found["g2"]) == ("g2", 1, "SP", *[None] * 8)
 
 
+def test_master_headers_do_not_broadcast_the_records(spark):
+    long = spark.createDataFrame([("SP", "s1", "1", "1", "A", (1.0, 2.0, 4326))],
+                                 f"vendor string, source_key string, uwi_10 string, uwi_14 string, county string, geom {POINT}") \
+        .withColumns({c: F.col("county") for c in ("operator", "well_name", "well_number", "well_status")})
+    groups = spark.createDataFrame([("SP", "s1", "g", 1)], "vendor string, source_key string, group_id string, group_size long")
+    merged = merge.master_headers(long, groups)
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.first().group_id == "g"
+
+
 def test_merged_records_equal_brute_force(spark, small_tables):
     table = jobs._well_table(spark, small_tables)
     rnd = random.Random(3)
