@@ -72,7 +72,7 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, max_files:
 OCC_RAW, OCC_OUT = "occ_raw", "occ_bronze"
 
 
-def occ_page_stream(spark: SparkSession, folder: str, store: TableStore, schema: StructType) -> DataFrame:
+def occ_page_stream(spark: SparkSession, folder: str, store: TableStore, schema: StructType, max_files: int = 1) -> DataFrame:
     """Keep the bronze agency table current as landed pages arrive; returns the final table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = f"occ:{batch_id}"
@@ -90,7 +90,7 @@ def occ_page_stream(spark: SparkSession, folder: str, store: TableStore, schema:
             .unionByName(raw.where(F.col("attributes").isNull()))
         _swap_groups(store, OCC_OUT, feeds.occ_bronze(pages), touched, "objectid", run)
 
-    _run(spark, read_stream(spark, folder, schema), store, "occ_pages", handle)
+    _run(spark, read_stream(spark, folder, schema, max_files), store, "occ_pages", handle)
     return store.read(STREAM_LAYER, OCC_OUT)
 
 
@@ -99,7 +99,7 @@ def occ_page_stream(spark: SparkSession, folder: str, store: TableStore, schema:
 WELL_RAW, WELL_OUT, WELL_QUARANTINE = "well_raw", "well", "well_quarantine"
 
 
-def well_record_stream_upsert(spark: SparkSession, folder: str, store: TableStore, schema: StructType) -> DataFrame:
+def well_record_stream_upsert(spark: SparkSession, folder: str, store: TableStore, schema: StructType, max_files: int = 1) -> DataFrame:
     """Upsert nested well records into the cleaned well table as they arrive; returns the final table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = f"well:{batch_id}"
@@ -113,7 +113,7 @@ def well_record_stream_upsert(spark: SparkSession, folder: str, store: TableStor
         _swap_groups(store, WELL_QUARANTINE, quarantine, ids, "id", run)
         _swap_groups(store, WELL_OUT, kept, ids, "id", run)
 
-    _run(spark, read_stream(spark, folder, schema), store, "well_records", handle)
+    _run(spark, read_stream(spark, folder, schema, max_files), store, "well_records", handle)
     return store.read(STREAM_LAYER, WELL_OUT)
 
 
@@ -128,11 +128,11 @@ SAME_DISTANCE_M = 1e-6
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def tagged_feed_stream(spark: SparkSession, folders: dict[str, str], schemas: dict[str, StructType]) -> DataFrame:
-    """The three vendor feeds as one stream of (vendor, row as JSON)."""
+def tagged_feed_stream(spark: SparkSession, folders: dict[str, str], schemas: dict[str, StructType], max_files: int = 1) -> DataFrame:
+    """The three vendor feeds as one stream of (vendor, row as JSON), ``max_files`` new files of each per micro-batch."""
     parts = []
     for code in ("OCC", "ENV", "SP"):
-        s = read_stream(spark, folders[code], schemas[code])
+        s = read_stream(spark, folders[code], schemas[code], max_files)
         parts.append(s.select(F.lit(code).alias("vendor"), F.to_json(F.struct(*s.columns), JSON_OPTIONS).alias("row")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -224,22 +224,23 @@ def log_alerts(store: TableStore, keys: DataFrame, batch_id: int, threshold: flo
 
 
 def gold_stream_refresh(spark: SparkSession, folders: dict[str, str], store: TableStore,
-                        schemas: dict[str, StructType]) -> DataFrame:
+                        schemas: dict[str, StructType], max_files: int = 1) -> DataFrame:
     """Keep the gold table current as vendor rows arrive; returns the final table."""
-    _run(spark, tagged_feed_stream(spark, folders, schemas), store, "vendor_gold",
+    _run(spark, tagged_feed_stream(spark, folders, schemas, max_files), store, "vendor_gold",
          lambda batch, batch_id: refresh_gold(store, schemas, batch, batch_id))
     return store.read(STREAM_LAYER, GOLD_OUT)
 
 
 def disagreement_alert_stream(spark: SparkSession, folders: dict[str, str], store: TableStore,
-                              schemas: dict[str, StructType], threshold: float = report.DEFAULT_THRESHOLD_M) -> DataFrame:
+                              schemas: dict[str, StructType], threshold: float = report.DEFAULT_THRESHOLD_M,
+                              max_files: int = 1) -> DataFrame:
     """Log each alert once while vendor rows arrive and keep gold current; returns the alerts open at the end."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = refresh_gold(store, schemas, batch, batch_id)
         if keys is not None:
             log_alerts(store, keys, batch_id, threshold)
 
-    _run(spark, tagged_feed_stream(spark, folders, schemas), store, "vendor_alerts", handle)
+    _run(spark, tagged_feed_stream(spark, folders, schemas, max_files), store, "vendor_alerts", handle)
     return open_alerts(store.read(STREAM_LAYER, ALERT_EVENTS))
 
 
