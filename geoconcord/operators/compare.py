@@ -5,7 +5,8 @@ Plan shape: one aggregation on ``uwi_10`` (conditional minimum per vendor,
 partially aggregated map-side, so a hot key is combined before the shuffle),
 then an equi-join to the ENV names. The left join is written as an inner join
 plus an anti join so that adaptive execution may split a hot key on either
-side; distances are computed once per output row after the join.
+side. Both read one shuffle of the located wells, so points are chosen and
+distances measured once.
 """
 
 from __future__ import annotations
@@ -96,11 +97,17 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFram
     """``left LEFT JOIN right USING (key)`` as inner join plus anti join.
 
     Adaptive execution can split a skewed key on both sides of an inner join,
-    but only on the preserved side of an outer join.
+    but only on the preserved side of an outer join. ``right`` has no null keys.
+
+    Keys are compared null-safely: a plain equality would drop null keys from
+    ``left`` before the inner join only, and ``left`` would be worked out twice.
     """
     right_cols = [c for c in right.columns if c != key]
-    matched = left.join(right, key, "inner")
-    unmatched = left.join(right.select(key).distinct(), key, "left_anti").select(
+    same = lambda other: left[key].eqNullSafe(other["_key"])
+    named = right.withColumnRenamed(key, "_key")
+    keys = right.select(F.col(key).alias("_key")).distinct()
+    matched = left.join(named, same(named), "inner").select(*left.columns, *right_cols)
+    unmatched = left.join(keys, same(keys), "left_anti").select(
         *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
     return matched.unionByName(unmatched)
 

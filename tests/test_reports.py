@@ -8,10 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from geoconcord.operators import report
+from geoconcord.operators import compare, report
 from geoconcord.operators.compare import GOLD_COLUMNS
 from geoconcord.operators.quantiles import lower_quantile
 from geoconcord.functions.geodesy import POINT_TYPE
+from geoconcord.plans import layers
 
 GOLD_DDL = ("uwi_10 string, geom_ENV {p}, geom_OCC {p}, geom_SP {p}, distance_env_occ double, "
             "distance_env_sp double, distance_occ_sp double, well_name_ENV string").format(p=POINT_TYPE.simpleString())
@@ -103,3 +104,14 @@ def test_lower_quantile_matches_exact(spark):
                 continue
             k = max(math.ceil(q * len(vals)), 1)
             assert got[g] == vals[k - 1], (g, q)
+
+
+def test_gold_chooses_points_once(spark, small_tables):
+    long = layers.lazy_long_table(spark, small_tables)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")   # so that the plan shows which shuffles are reused
+    try:
+        plan = compare.surface_locations(long)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    choices = [line for line in plan.splitlines() if "partial_min(" in line]
+    assert len(choices) == 1
