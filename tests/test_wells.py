@@ -89,3 +89,11 @@ def test_record_changes(spark):
     assert {"cumoil", "spud_date", "app_row_changed"} <= cols
     oil = [r for r in ch if r.column_name == "cumoil"][0]
     assert (oil.old_value, oil.new_value) == ("5.0", "6.0")
+
+
+def test_stored_conflicts_give_the_same_quarantine(spark):
+    cleaned = W.cleaned_records(_records(spark, ROWS))
+    rows = lambda df: sorted(tuple(map(str, r)) for r in df.collect())
+    plain, stored = W.latest_rows(cleaned), W.latest_rows(cleaned, store_conflicts=True)
+    assert [rows(df) for df in plain] == [rows(df) for df in stored]
+    assert stored[1].count() == 2
