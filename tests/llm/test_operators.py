@@ -7,6 +7,7 @@ import pickle
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -375,3 +376,15 @@ def test_empty_tables(spark):
 def test_shingles_of_short_and_spaced_texts():
     assert len(shingle_set(b"", 4)) == 0 and len(shingle_set(b"a b", 4)) == 1
     assert (shingle_set(b"A  b\tc d e", 4) == shingle_set(b"a b c D E", 4)).all() and len(shingle_set(b"a b c d e", 4)) == 2
+
+
+def test_language_fit_holds_few_copies_of_its_features(spark):
+    # Texts made up for the test.
+    docs = spark.range(4000).selectExpr("sha2(string(id), 256) AS text", "if(id % 2 = 0, 'a', 'b') AS lang")
+    tracemalloc.start()
+    try:
+        language_id.fit_language_model(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3.5 * 4000 * language_id.BUCKETS * 4
