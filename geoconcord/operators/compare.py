@@ -3,15 +3,16 @@ measure pairwise ellipsoidal distances and attach the ENV well name.
 
 Plan shape: one aggregation on ``uwi_10`` (conditional minimum per vendor,
 partially aggregated map-side, so a hot key is combined before the shuffle),
-then an equi-join to the ENV names. The left join is written as an inner join
-plus an anti join so that adaptive execution may split a hot key on either
-side. Both read one shuffle of the located wells, so points are chosen and
-distances measured once.
+then an equi-join to the ENV names. The aggregation also tells which keys have a
+name. Only these are joined, by an inner join, so that adaptive execution may
+split a hot key on either side; the others follow with a null name.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,32 +36,32 @@ def distance_column(a: str, b: str) -> str:
     return f"distance_{a.lower()}_{b.lower()}"
 
 
-def choice_order() -> Column:
-    """Ordering used to pick one row per key and vendor: smallest (uwi_14, lon, lat), nulls last."""
-    return F.struct(
-        F.col("uwi_14").isNull().alias("k_null"), F.col("uwi_14").alias("k"),
-        F.col("geom.lon").alias("lon"), F.col("geom.lat").alias("lat"),
-    )
-
-
-def vendor_choices(long: DataFrame, vendors=GOLD_VENDORS, carry: tuple[str, ...] = (), per: tuple[str, ...] = ()) -> DataFrame:
+def vendor_choices(long: DataFrame, vendors=GOLD_VENDORS, carry: tuple[str, ...] = (), per: tuple[str, ...] = (),
+                   flags: dict[str, Column] | None = None) -> DataFrame:
     """Per ``uwi_10`` (null keys form one group), value of the ``per`` columns and vendor, the chosen row with a point.
 
-    Returns the ``per`` columns, ``uwi_10`` and one struct column per vendor holding ``geom`` and the
-    ``carry`` columns of the chosen row (null when the vendor has no point).
+    That is the row with the smallest (uwi_14, lon, lat), nulls last. Returns the ``per`` columns, ``uwi_10``
+    and one struct column per vendor holding ``geom`` and the ``carry`` columns of the chosen row (null when
+    the vendor has no point). Each of ``flags`` adds a column that says whether any row of the group meets its
+    condition; rows without a point count for it, so there may be groups without any point.
     """
-    pts = long.where(F.col("geom").isNotNull())
-    payload = F.struct(F.col("geom").alias("geom"), *[F.col(c).alias(c) for c in carry])
-    ranked = F.struct(choice_order().alias("o"), payload.alias("p"))
-    aggs = [F.min(F.when(F.col("vendor") == v, ranked)).alias(f"c_{v}") for v in vendors]
-    out = pts.groupBy(*per, "uwi_10").agg(*aggs)
-    return out.select(*per, "uwi_10", *[F.col(f"c_{v}.p").alias(v) for v in vendors])
+    flags = flags or {}
+    located = F.col("geom").isNotNull()
+    # Flat, as rows are sorted by key to find the smallest: this is what a row takes there.
+    ranked = F.struct(F.col("uwi_14").isNull().alias("k_null"), F.col("uwi_14").alias("k"), F.col("geom.lon").alias("lon"),
+                      F.col("geom.lat").alias("lat"), F.col("geom.srid").alias("srid"), *[F.col(c).alias(f"c_{c}") for c in carry])
+    aggs = [F.min(F.when((F.col("vendor") == v) & located, ranked)).alias(f"c_{v}") for v in vendors]
+    aggs += [F.coalesce(F.bool_or(condition), F.lit(False)).alias(name) for name, condition in flags.items()]
+    out = long.where(reduce(or_, flags.values(), located)).groupBy(*per, "uwi_10").agg(*aggs)
+    chosen = lambda c: F.when(c.isNotNull(), F.struct(
+        F.struct(c["lon"].alias("lon"), c["lat"].alias("lat"), c["srid"].alias("srid")).alias("geom"), *[c[f"c_{x}"].alias(x) for x in carry]))
+    return out.select(*per, "uwi_10", *[chosen(F.col(f"c_{v}")).alias(v) for v in vendors], *flags)
 
 
-def vendor_pivot(long: DataFrame, vendors=GOLD_VENDORS) -> DataFrame:
-    """One row per key with ``geom_<vendor>`` columns (the chosen point or null)."""
-    ch = vendor_choices(long, vendors)
-    return ch.select("uwi_10", *[F.col(f"{v}.geom").alias(f"geom_{v}") for v in vendors])
+def vendor_pivot(long: DataFrame, vendors=GOLD_VENDORS, flags: dict[str, Column] | None = None) -> DataFrame:
+    """One row per key with ``geom_<vendor>`` columns (the chosen point or null), and the ``flags`` of :func:`vendor_choices`."""
+    ch = vendor_choices(long, vendors, flags=flags)
+    return ch.select("uwi_10", *[F.col(f"{v}.geom").alias(f"geom_{v}") for v in vendors], *(flags or {}))
 
 
 def point_count(vendors=GOLD_VENDORS) -> Column:
@@ -87,33 +88,18 @@ def with_pair_distances(wide: DataFrame, vendors=GOLD_VENDORS) -> DataFrame:
     })
 
 
-def env_names(long: DataFrame) -> DataFrame:
-    """ENV rows as (uwi_10, well_name_ENV), repeated and pointless rows kept, null keys dropped."""
-    return long.where((F.col("vendor") == "ENV") & F.col("uwi_10").isNotNull()).select(
-        "uwi_10", F.col("well_name").alias("well_name_ENV"))
-
-
-def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)`` as inner join plus anti join.
-
-    Adaptive execution can split a skewed key on both sides of an inner join,
-    but only on the preserved side of an outer join. ``right`` has no null keys.
-
-    Keys are compared null-safely: a plain equality would drop null keys from
-    ``left`` before the inner join only, and ``left`` would be worked out twice.
-    """
-    right_cols = [c for c in right.columns if c != key]
-    same = lambda other: left[key].eqNullSafe(other["_key"])
-    named = right.withColumnRenamed(key, "_key")
-    keys = right.select(F.col(key).alias("_key")).distinct()
-    matched = left.join(named, same(named), "inner").select(*left.columns, *right_cols)
-    unmatched = left.join(keys, same(keys), "left_anti").select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
-    return matched.unionByName(unmatched)
+def has_env_name() -> Column:
+    """Whether a row of the long table names its key: ENV rows do, repeated and pointless ones too, but not null keys."""
+    return (F.col("vendor") == "ENV") & F.col("uwi_10").isNotNull()
 
 
 def surface_locations(long: DataFrame, min_points: int = 2) -> DataFrame:
     """The gold wide table from the long well-header table."""
     # Distances are measured once per key, before names repeat its row.
-    wide = with_pair_distances(min_sources_filter(vendor_pivot(long), min_points))
-    return left_join_skew_safe(wide, env_names(long), "uwi_10").select(*GOLD_COLUMNS)
+    wide = with_pair_distances(min_sources_filter(vendor_pivot(long, flags={"named": has_env_name()}), min_points))
+    names = long.where(has_env_name()).select(F.col("uwi_10").alias("_key"), F.col("well_name").alias("well_name_ENV"))
+    # Null-safe, though no key is null: a plain equality would join right where the keys were
+    # grouped, and adaptive execution can't split a hot key there.
+    named = wide.where("named").join(names, F.col("uwi_10").eqNullSafe(F.col("_key")))
+    nameless = wide.where("NOT named").withColumn("well_name_ENV", F.lit(None).cast("string"))
+    return named.select(*GOLD_COLUMNS).unionByName(nameless.select(*GOLD_COLUMNS))

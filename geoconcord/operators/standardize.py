@@ -126,16 +126,16 @@ def standardize(bronze: DataFrame, spec: VendorSpec, load_time: Column | None =
     """
     G.check_srid(spec.srid)
     uwi_10 = spec.uwi_10()
-    lat, lon = spec.latitude(), spec.longitude()
-    raw_point = G.make_point(lon, lat, spec.srid)
-    geom = raw_point if spec.srid == G.SRID_WGS84 else G.transform_point(raw_point)
+    # Columns of their own, so that coordinates given as text are parsed once per row.
+    bronze = bronze.withColumns({"_lat": spec.latitude(), "_lon": spec.longitude()})
+    lat, lon = F.col("_lat"), F.col("_lon")
     created = load_time if load_time is not None else F.current_timestamp()
     cols = [
         uwi_10.cast("string").alias("uwi_10"),
         spec.uwi_14(uwi_10).cast("string").alias("uwi_14"),
         lat.alias("surface_latitude"),
         lon.alias("surface_longitude"),
-        geom.alias("geom"),
+        G.make_wgs84_point(lon, lat, spec.srid).alias("geom"),
         F.col(spec.county).cast("string").alias("county"),
         F.col(spec.operator).cast("string").alias("operator"),
         F.col(spec.well_name).cast("string").alias("well_name"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geo_oracle import python_vincenty
 from geoconcord.functions import geodesy as G
+from geoconcord.operators import standardize as st
 
 # (lon1, lat1, lon2, lat2, metres): published and regression values, 1 mm tolerance.
 KNOWN = [
@@ -101,3 +102,14 @@ def test_wkt_round_trip_and_parsing(spark):
     odd = spark.createDataFrame([("POINT (1e-5 2)",), ("POINT EMPTY",), ("junk",), (None,)], "w string")
     parsed = [r.p for r in odd.select(G.wkt_to_point("w").alias("p")).collect()]
     assert parsed[0].lon == 1e-5 and parsed[1:] == [None, None, None]
+
+
+def test_points_are_moved_only_where_they_are_wanted(spark):
+    report = spark.createDataFrame([("1", "36.0", " -97.7 "), ("2", "91", "-97.7"), ("3", "x", "-97.7"), ("4", "36.0", None)],
+                                   "API string, Latitude string, Longitude string") \
+        .selectExpr("*", *[f"string(null) {c}" for c in ("Regulatory_API", "County_Name", "Current_Operator", "Lease_Name", "Well_Num", "Final_Status")])
+    located = st.standardize(report, st.SP).where("geom IS NOT NULL").select("uwi_14", "geom")
+    filters = [line for line in located._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("aggregate(" in line for line in filters)
+    (row,) = located.collect()
+    assert row.uwi_14 == "1" and abs(row.geom.lon + 97.70032569) < 1e-8 and abs(row.geom.lat - 36.00008040) < 1e-8

@@ -142,3 +142,8 @@ def test_trend_equals_a_gold_table_per_month(spark, small_tables):
         state |= now
     found = jobs.vendor_disagreement_trend(spark, small_tables).orderBy("fetch_month").collect()
     assert [tuple(r) for r in found] == expected and sum(r.refetched for r in found)
+
+
+def test_releases_are_finished_before_they_are_compared(spark, small_tables):
+    plan = jobs.gold_release_changes(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan
