@@ -153,14 +153,21 @@ def _long_for_keys(store: TableStore, schemas: dict[str, StructType], keys: Data
 
 
 def _touched_keys(store: TableStore, batch: dict[str, DataFrame]) -> DataFrame:
-    """Keys whose gold rows a batch can change; an agency error reply touches its whole county."""
+    """Keys whose gold rows a batch can change.
+
+    An agency row touches every key that its feature has had so far. An error reply
+    withdraws its whole county and so touches all features landed there, which
+    may fall back to what another county's page said of them.
+    """
     keys = []
     if "OCC" in batch:
-        raw = store.read(STREAM_LAYER, RAW_TABLES["OCC"])
-        counties = batch["OCC"].select("county").distinct()
-        rows = raw.join(counties, "county", "left_semi").where(F.col("attributes").isNotNull())
-        keys.append(rows.select(F.get_json_object("attributes", "$.api").try_cast("decimal(38,0)")
-                                .cast("string").alias("uwi_10")))
+        attribute = lambda name, kind: F.get_json_object("attributes", f"$.{name}").try_cast(kind)
+        rows = store.read(STREAM_LAYER, RAW_TABLES["OCC"]).where(F.col("attributes").isNotNull()).select(
+            "county", attribute("objectid", "long").alias("_id"), attribute("api", "decimal(38,0)").cast("string").alias("uwi_10"))
+        brought = batch["OCC"].where(F.col("attributes").isNotNull()).select(attribute("objectid", "long").alias("_touched"))
+        withdrawn = rows.join(feeds.occ_error_counties(batch["OCC"]), "county", "left_semi").select(F.col("_id").alias("_touched"))
+        touched = brought.unionByName(withdrawn).distinct()
+        keys.append(rows.join(touched, F.col("_id").eqNullSafe(F.col("_touched")), "left_semi").select("uwi_10"))
     if "ENV" in batch:
         keys.append(batch["ENV"].select(F.col("API_UWI_Unformatted").alias("uwi_10")))
     if "SP" in batch:

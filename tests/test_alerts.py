@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from geoconcord.sources import feeds
@@ -55,3 +57,27 @@ def test_each_alert_is_logged_once(spark, small_tables, scratch):
     assert log() == [(1, KEYS["far"], "raised"), (3, KEYS["far"], "changed"), (4, KEYS["far"], "withdrawn"), (5, KEYS["far"], "raised")]
     assert 26_000 < alerts[0].max_distance_m < 28_000
     assert store.read("stream", refresh.RAW_TABLES["OCC"]).count() == 6
+
+
+def _page(*features, error=None):
+    """A landed agency row as JSON text per (county, feature, well key, hour of fetch), made up for the test."""
+    row = lambda county, feature, key, hour: {"county": county, "result_offset": 0, "fetched_at": f"2026-01-01T{hour:02}:00:00.000000Z",
+                                              "attributes": json.dumps({"objectid": feature, "api": key, "sh_lon": -97.0, "sh_lat": 36.0})}
+    failed = [{"county": error, "result_offset": 0, "fetched_at": "2026-01-02T00:00:00.000000Z", "error": "{}"}] if error else []
+    return [("OCC", json.dumps(r)) for r in [*(row(*f) for f in features), *failed]]
+
+
+def test_a_batch_touches_the_keys_of_its_features(spark, small_tables, scratch):
+    schemas = {v: refresh.schema_of(spark, small_tables, t)
+               for v, t in (("OCC", feeds.OCC_TABLE), ("ENV", feeds.ENV_TABLE), ("SP", feeds.SP_TABLE))}
+    vendor = ("ENV", json.dumps({"WellID": 1, "API_UWI_Unformatted": "1000100003", "Longitude": -97.0, "Latitude": 36.0}))
+    batches = [
+        ([*_page(("A", 1, 1000100001, 5), ("B", 1, 1000100003, 4), ("A", 2, 1000100002, 5)), vendor], "123", ""),
+        (_page(("A", 2, 1000100002, 6)), "2", ""),
+        (_page(error="A"), "123", "3"),  # the first feature falls back to the other county's page, and so to another key
+    ]
+    store = TableStore(spark, scratch)
+    for number, (rows, touched, located) in enumerate(batches):
+        keys = refresh.refresh_gold(store, schemas, spark.createDataFrame(rows, "vendor string, row string"), number)
+        assert sorted(r.uwi_10[-1] for r in keys.collect()) == list(touched)
+        assert [r.uwi_10[-1] for r in store.read("stream", refresh.GOLD_OUT).collect()] == list(located)
