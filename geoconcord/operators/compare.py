@@ -52,7 +52,9 @@ def vendor_choices(long: DataFrame, vendors=GOLD_VENDORS, carry: tuple[str, ...]
                       F.col("geom.lat").alias("lat"), F.col("geom.srid").alias("srid"), *[F.col(c).alias(f"c_{c}") for c in carry])
     aggs = [F.min(F.when((F.col("vendor") == v) & located, ranked)).alias(f"c_{v}") for v in vendors]
     aggs += [F.coalesce(F.bool_or(condition), F.lit(False)).alias(name) for name, condition in flags.items()]
-    out = long.where(reduce(or_, flags.values(), located)).groupBy(*per, "uwi_10").agg(*aggs)
+    # Groups are dropped, not rows: a filter on rows would work out every point a second time where they aren't stored.
+    counts = F.bool_or(reduce(or_, flags.values(), located)).alias("_counts")
+    out = long.groupBy(*per, "uwi_10").agg(*aggs, counts).where("_counts")
     chosen = lambda c: F.when(c.isNotNull(), F.struct(
         F.struct(c["lon"].alias("lon"), c["lat"].alias("lat"), c["srid"].alias("srid")).alias("geom"), *[c[f"c_{x}"].alias(x) for x in carry]))
     return out.select(*per, "uwi_10", *[chosen(F.col(f"c_{v}")).alias(v) for v in vendors], *flags)
@@ -93,10 +95,15 @@ def has_env_name() -> Column:
     return (F.col("vendor") == "ENV") & F.col("uwi_10").isNotNull()
 
 
-def surface_locations(long: DataFrame, min_points: int = 2) -> DataFrame:
-    """The gold wide table from the long well-header table."""
+def chosen_points(long: DataFrame) -> DataFrame:
+    """The :func:`vendor_pivot` of the long table, with ``named``: whether an ENV row names the key."""
+    return vendor_pivot(long, flags={"named": has_env_name()})
+
+
+def surface_locations(long: DataFrame, min_points: int = 2, chosen: DataFrame | None = None) -> DataFrame:
+    """The gold wide table from the long well-header table, and its :func:`chosen_points` where they are at hand."""
     # Distances are measured once per key, before names repeat its row.
-    wide = with_pair_distances(min_sources_filter(vendor_pivot(long, flags={"named": has_env_name()}), min_points))
+    wide = with_pair_distances(min_sources_filter(chosen_points(long) if chosen is None else chosen, min_points))
     names = long.where(has_env_name()).select(F.col("uwi_10").alias("_key"), F.col("well_name").alias("well_name_ENV"))
     # Null-safe, though no key is null: a plain equality would join right where the keys were
     # grouped, and adaptive execution can't split a hot key there.

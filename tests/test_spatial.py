@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geo_oracle import python_vincenty
-from geoconcord.operators import spatial
+from geoconcord.operators import compare, spatial
 
 
 def _points(n=120, seed=3):
@@ -111,6 +111,22 @@ def test_components_of_chains_and_stars_take_the_smallest_label(spark, links_per
     assert sorted(map(tuple, found.collect())) == sorted(expected.items())
 
 
+def test_points_are_worked_out_once_per_row(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("lon double, lat double, srid int")
+    def placed(lon):
+        calls.add(1)
+        return None if lon is None else (lon, 36.0, 4326)
+
+    rows = [("ENV", "1000000001", -97.0), ("SP", "1000000001", -97.1), ("OCC", "1000000001", None), ("OCC", "1000000002", None)]
+    raw = spark.createDataFrame(rows, "vendor string, uwi_10 string, lon double")
+    long = raw.select("vendor", "uwi_10", F.col("uwi_10").alias("uwi_14"), placed("lon").alias("geom"))
+    found = compare.vendor_pivot(long).collect()
+    assert [(r.uwi_10, r.geom_ENV.lon, r.geom_OCC, r.geom_SP.lon) for r in found] == [("1000000001", -97.0, None, -97.1)]
+    assert calls.value == len(rows)
+
+
 def test_identity_groups_link_by_key_or_place_without_broadcasting_records(spark):
     rows = [("OCC", "1", "1000000001", "A", 1.0, 40.0), ("ENV", "1", "1000000001", "B", 2.0, 40.0),
             ("SP", "1", None, "B", 2.0001, 40.0), ("SP", "2", None, "C", 2.0001, 40.0), ("OCC", "2", None, None, None, None)]
